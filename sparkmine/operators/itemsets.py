@@ -166,7 +166,7 @@ def _mine_levels(
     items_in = cut_lineage(pairs.join(item_ok, keys + ["item"], "left_semi"))
     occ = items_in.select(*by, F.array("item").alias("items"), F.col("item").alias("last"))
     k = 1
-    while (max_size is None or k < max_size) and not level.isEmpty():
+    while max_size is None or k < max_size:
         k += 1
         ext = (
             occ.join(items_in.select(*by, F.col("item").alias("next")), by)
@@ -177,12 +177,14 @@ def _mine_levels(
         if allowed is not None:
             ext = ext.join(allowed.where(F.col("size") == k).select("items"), "items",
                            "left_semi")
+        # Extensions are written once; counting and the next level both read them.
+        ext = cut_lineage(ext)
         counted = ext.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))
         level = cut_lineage(_keep(counted))
         if level.isEmpty():
             break
         results.append(level.withColumn("size", F.lit(k)))
-        occ = cut_lineage(ext.join(level.select(*keys, "items"), keys + ["items"], "left_semi"))
+        occ = ext.join(level.select(*keys, "items"), keys + ["items"], "left_semi")
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -133,3 +133,11 @@ def business_snapshot_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = job_dir(spark, "business_snapshot_history")
     return write_and_reload(biz.merge_history(None, tables.businesses(spark, sf_dir)),
                             f"{out}/history")
+
+
+def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct raters per business from one pass of mergeable HLL sketches."""
+    from sparkmine.operators import sketches
+
+    valid = tables.train_ratings(spark, sf_dir).where(ratings.is_valid())
+    return sketches.approx_distinct(valid, "business_id", "user_id", name="est_raters")

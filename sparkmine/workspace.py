@@ -41,10 +41,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and return it.
+    """Write ``df`` as a table in the shared folder and return a DataFrame reading it.
 
     Used between iterations of level-wise or alternating algorithms so plans
     stay short and a lost executor never forces a replay from the first level.
+    A written table costs one pass; an eager RDD checkpoint would compute the
+    plan twice (once to count, once to write).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/sparkmine/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

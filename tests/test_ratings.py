@@ -113,3 +113,16 @@ def test_history_merge_matches_full_build(spark, data_root):
     current = biz.upsert_current(biz.upsert_current(None, biz.merge_history(None, first), first),
                                  merged, second)
     assert sorted(current.collect()) == sorted(biz.current_snapshot(feed).collect())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_approx_distinct_raters_bounds(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    exact = {r.business_id: r.n for r in jobs.clean_train(spark, d).groupBy("business_id")
+             .agg(F.count_distinct("user_id").alias("n")).collect()}
+    est = {r.business_id: r.est_raters for r in jobs.approx_distinct_raters(spark, d).collect()}
+    assert set(est) == set(exact)
+    for b, n in exact.items():
+        if n <= 100:
+            assert est[b] == n
+        assert abs(est[b] - n) <= 0.05 * n
