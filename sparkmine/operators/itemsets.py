@@ -130,6 +130,32 @@ def _threshold_ok(count: Column, keys: Sequence[str], support: int,
     return count * F.lit(n_baskets) >= F.lit(support) * F.col("_m")
 
 
+def _pruned_candidates(level: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """``keys..., items`` of size ``k`` (k >= 3) whose every (k-1)-subset is in ``level``.
+
+    Candidates come from an equi-join of ``level`` on its first k-2 members; a
+    candidate survives when all k subsets that drop one member are frequent.
+    Both tables are bounded by the number of frequent (k-1)-itemsets.
+    """
+    keys = list(keys)
+    prev = level.select(*keys, F.slice("items", 1, k - 2).alias("prefix"),
+                        F.element_at("items", -1).alias("last"), "items")
+    a = prev.select(*keys, "prefix", F.col("last").alias("a_last"), F.col("items").alias("a_items"))
+    b = prev.select(*keys, "prefix", F.col("last").alias("b_last"))
+    joined = a.join(b, keys + ["prefix"]).where(F.col("a_last") < F.col("b_last")).select(
+        *keys, F.concat("a_items", F.array("b_last")).alias("items"))
+    subsets = joined.select(
+        *keys, "items",
+        F.explode(F.transform(F.sequence(F.lit(1), F.lit(k)),
+                              lambda i: F.array_except(F.col("items"),
+                                                       F.array(F.element_at("items", i)))))
+        .alias("sub"))
+    found = subsets.join(level.select(*keys, F.col("items").alias("sub")), keys + ["sub"],
+                         "left_semi")
+    return found.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") == k).select(*keys, "items")
+
+
 def _mine_levels(
     pairs: DataFrame,
     support: int,
@@ -177,6 +203,11 @@ def _mine_levels(
         if allowed is not None:
             ext = ext.join(allowed.where(F.col("size") == k).select("items"), "items",
                            "left_semi")
+        elif k >= 3:
+            cands = cut_lineage(_pruned_candidates(level, keys, k))
+            if cands.isEmpty():
+                break
+            ext = ext.join(cands, keys + ["items"], "left_semi")
         # Extensions are written once; counting and the next level both read them.
         ext = cut_lineage(ext)
         counted = ext.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))
