@@ -144,3 +144,17 @@ def test_layout_comparison(spark, data_root):
         assert sum(r.sizes) == usable and r.elapsed_ms >= 0
     rr = result["round_robin"].sizes
     assert max(rr) - min(rr) <= 1
+
+
+def test_report_lines_read_back_as_the_statistics(spark, data_root, tmp_out):
+    d = f"{data_root}/odd"
+    lines = jobs.survey_stats_report_lines(spark, d)
+    path = os.path.join(tmp_out, "lines")
+    files.write_text_lines(lines.orderBy("ord"), path)
+    back = (spark.read.schema("country string, n bigint, min_salary int, max_salary int, "
+                              "avg_salary double")
+            .option("quote", '"').option("escape", '"').csv(path))
+    stats = survey.salary_stats(survey.annual_salaries(jobs._survey(spark, d)))
+    assert sorted(back.collect(), key=str) == sorted(stats.collect(), key=str)
+    ords = [r.ord for r in lines.collect()]
+    assert sorted(ords) == list(range(1, len(ords) + 1))
