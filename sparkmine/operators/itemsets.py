@@ -263,6 +263,18 @@ def son_frequent_itemsets(pairs: DataFrame, support: int, chunks: int = 4) -> Da
     return son_candidate_support(pairs, support, chunks).where(F.col("support") >= support)
 
 
+def frequent_itemsets(pairs: DataFrame, support: int, method: str = "son",
+                      chunks: int = 4) -> DataFrame:
+    """Every itemset in at least ``support`` baskets by ``son``, ``apriori`` or ``fpgrowth``."""
+    if method == "son":
+        return son_frequent_itemsets(pairs, support, chunks)
+    if method == "apriori":
+        return apriori(pairs, support)
+    if method == "fpgrowth":
+        return fpgrowth_itemsets(baskets(pairs), support, count_baskets(pairs))
+    raise ValueError(f"unknown method {method!r}")
+
+
 def fpgrowth_itemsets(basket_sets: DataFrame, support: int, n_baskets: int) -> DataFrame:
     """The same itemsets from Spark ML's parallel FP-growth, as a cross-check.
 

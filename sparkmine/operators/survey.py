@@ -110,6 +110,40 @@ def salary_stats(annual: DataFrame) -> DataFrame:
     )
 
 
+# The statistics as SQL over a registered view, for callers who keep their
+# logic in SQL; the result equals ``salary_stats(annual_salaries(...))``.
+SALARY_STATS_SQL = r"""
+WITH parsed AS (
+  SELECT country, salary_type,
+         regexp_extract(replace(salary, ',', ''),
+           '^\\s*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\\s*$', 1) AS core
+  FROM {view}
+  WHERE salary IS NOT NULL AND salary NOT IN ('NA', '0') AND salary_type IS NOT NULL
+), annual AS (
+  SELECT country,
+         CASE WHEN core <> '' THEN CAST(core AS DOUBLE) END
+           * CASE salary_type WHEN 'Monthly' THEN 12 WHEN 'Weekly' THEN 52 ELSE 1 END AS a
+  FROM parsed
+), agg AS (
+  SELECT country, count(a) AS n, min(a) AS lo, max(a) AS hi, avg(a) AS mean
+  FROM annual GROUP BY country
+)
+SELECT country, n,
+  CASE WHEN lo IS NULL THEN NULL WHEN isnan(lo) THEN 0 WHEN lo >= 2147483647 THEN 2147483647
+       WHEN lo <= -2147483648 THEN -2147483648 ELSE CAST(lo AS INT) END AS min_salary,
+  CASE WHEN hi IS NULL THEN NULL WHEN isnan(hi) THEN 0 WHEN hi >= 2147483647 THEN 2147483647
+       WHEN hi <= -2147483648 THEN -2147483648 ELSE CAST(hi AS INT) END AS max_salary,
+  round(mean, 2) AS avg_salary
+FROM agg
+"""
+
+
+def salary_stats_sql(survey: DataFrame, view: str = "survey_answers") -> DataFrame:
+    """The per-country statistics through a global temporary view and Spark SQL."""
+    survey.createOrReplaceGlobalTempView(view)
+    return survey.sparkSession.sql(SALARY_STATS_SQL.format(view=f"global_temp.{view}"))
+
+
 def stats_report_order(stats: DataFrame) -> DataFrame:
     return stats.orderBy(F.col("country").asc_nulls_first())
 

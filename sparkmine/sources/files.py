@@ -65,3 +65,37 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+# --- raw text inputs --------------------------------------------------------------------
+
+SURVEY_CSV_COLUMNS = ["country", "salary", "salary_type"]
+RATING_CSV_COLUMNS = ["user_id", "business_id", "stars"]
+
+
+def read_survey_csv(spark: SparkSession, path: str, columns=None) -> DataFrame:
+    """A quoted survey CSV with header, every field as text (no type inference).
+
+    ``columns`` maps header names to ours; by default the three salary fields
+    ``Country, Salary, SalaryType`` are read.
+    """
+    columns = columns or {"Country": "country", "Salary": "salary", "SalaryType": "salary_type"}
+    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+           .option("inferSchema", False).csv(path))
+    return raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in columns.items()])
+
+
+def read_ratings_csv(spark: SparkSession, path: str, review_ids: bool = False) -> DataFrame:
+    """Rating lines ``user, item, rating`` by position, as text.
+
+    The first header line is skipped by the reader; repeated header lines and
+    bad numbers stay as text rows for ``operators.ratings`` to quarantine.
+    """
+    cols = (["review_id"] if review_ids else []) + RATING_CSV_COLUMNS
+    return read_csv_strings(spark, path, cols, header=True)
+
+
+def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ``basket, item`` lines; further fields are ignored."""
+    raw = spark.read.option("header", False).option("inferSchema", False).csv(path)
+    return raw.select(F.col("_c0").alias("basket_id"), F.col("_c1").alias("item"))

@@ -158,3 +158,27 @@ def test_report_lines_read_back_as_the_statistics(spark, data_root, tmp_out):
     assert sorted(back.collect(), key=str) == sorted(stats.collect(), key=str)
     ords = [r.ord for r in lines.collect()]
     assert sorted(ords) == list(range(1, len(ords) + 1))
+
+
+def test_csv_readers_and_sql_view(spark, small_survey, tmp_out):
+    path = os.path.join(tmp_out, "survey2.csv")
+    with open(path, "w") as f:
+        f.write(SMALL_CSV)
+    df = files.read_survey_csv(spark, path)
+    via_sql = survey.salary_stats_sql(df)
+    via_df = survey.salary_stats(survey.annual_salaries(
+        df.withColumn("respondent_id", F.monotonically_increasing_id())))
+    assert sorted(via_sql.collect(), key=str) == sorted(via_df.collect(), key=str)
+
+
+def test_pairs_and_ratings_csv(spark, tmp_out):
+    pairs = os.path.join(tmp_out, "pairs.csv")
+    with open(pairs, "w") as f:
+        f.write("1,a\n1,a\n2,b,extra\n")
+    got = sorted(tuple(r) for r in files.read_pairs_csv(spark, pairs).collect())
+    assert got == [("1", "a"), ("1", "a"), ("2", "b")]
+    rated = os.path.join(tmp_out, "ratings.csv")
+    with open(rated, "w") as f:
+        f.write("user_id,business_id,stars\nu,b,4\nuser_id,business_id,stars\n")
+    rows = files.read_ratings_csv(spark, rated).collect()
+    assert [tuple(r) for r in rows] == [("u", "b", "4"), ("user_id", "business_id", "stars")]
