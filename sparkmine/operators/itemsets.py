@@ -204,10 +204,9 @@ def _mine_levels(
             ext = ext.join(allowed.where(F.col("size") == k).select("items"), "items",
                            "left_semi")
         elif k >= 3:
-            cands = cut_lineage(_pruned_candidates(level, keys, k))
-            if cands.isEmpty():
-                break
-            ext = ext.join(cands, keys + ["items"], "left_semi")
+            # Candidates derive from the written level table, so they stay lazy:
+            # a small side of the semi-join computed inside the extension job.
+            ext = ext.join(_pruned_candidates(level, keys, k), keys + ["items"], "left_semi")
         # Extensions are written once; counting and the next level both read them.
         ext = cut_lineage(ext)
         counted = ext.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))
