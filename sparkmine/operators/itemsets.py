@@ -15,6 +15,10 @@ count is a grouped aggregate with map-side combine; the occurrences of each
 level are checkpointed so every level starts from a short plan and a lost
 executor never replays earlier levels.
 
+A basket with very many frequent items (the bulk-rating account's basket of
+businesses) would make its extensions one task's work; such baskets are split
+by a salted join (``operators.skew``).
+
 The same code runs SON's first pass with the chunk as an extra grouping key
 and a per-chunk threshold, so every chunk is mined in parallel across the
 cluster instead of inside one task, and its second pass restricted to the
@@ -31,9 +35,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions import itemset_text
+from sparkmine.operators.skew import hot_keys_table, salted_join
 from sparkmine.workspace import cut_lineage
 
 ITEMSET_SCHEMA = "items array<string>, size int, support bigint"
+# Baskets with more frequent items than this are split across tasks when their
+# itemset occurrences are extended (the extension grows with items squared).
+MAX_BASKET_ITEMS = 2_000
 
 
 def support_count(fraction: float, n_baskets: int) -> int:
@@ -164,6 +172,7 @@ def _mine_levels(
     n_baskets: int | None = None,
     allowed: DataFrame | None = None,
     max_size: int | None = None,
+    max_basket_items: int = MAX_BASKET_ITEMS,
 ) -> DataFrame:
     """Level-wise mining over ``pairs`` (``basket_id, item`` plus ``keys``).
 
@@ -190,12 +199,13 @@ def _mine_levels(
     results = [level.withColumn("size", F.lit(1))]
     item_ok = level.select(*keys, F.col("items")[0].alias("item"))
     items_in = cut_lineage(pairs.join(item_ok, keys + ["item"], "left_semi"))
+    hot = hot_keys_table(items_in, by, max_basket_items)
     occ = items_in.select(*by, F.array("item").alias("items"), F.col("item").alias("last"))
     k = 1
     while max_size is None or k < max_size:
         k += 1
         ext = (
-            occ.join(items_in.select(*by, F.col("item").alias("next")), by)
+            salted_join(occ, items_in.select(*by, F.col("item").alias("next")), by, hot)
             .where(F.col("next") > F.col("last"))
             .select(*by, F.concat("items", F.array("next")).alias("items"),
                     F.col("next").alias("last"))
@@ -222,9 +232,10 @@ def _mine_levels(
                       F.col("support").cast("bigint").alias("support"))
 
 
-def apriori(pairs: DataFrame, support: int, max_size: int | None = None) -> DataFrame:
+def apriori(pairs: DataFrame, support: int, max_size: int | None = None,
+            max_basket_items: int = MAX_BASKET_ITEMS) -> DataFrame:
     """Every itemset in at least ``support`` baskets: ``items, size, support``."""
-    return _mine_levels(pairs, support, max_size=max_size)
+    return _mine_levels(pairs, support, max_size=max_size, max_basket_items=max_basket_items)
 
 
 def chunked(pairs: DataFrame, chunks: int) -> DataFrame:
