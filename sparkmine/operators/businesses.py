@@ -21,7 +21,8 @@ CURRENT_COLUMNS = SNAPSHOT_COLUMNS + ["n_snapshots"]
 
 
 def distinct_snapshots(feed: DataFrame) -> DataFrame:
-    return feed.select(*SNAPSHOT_COLUMNS).dropDuplicates(["business_id", "updated_at"])
+    """One row per snapshot; rows equal in (business_id, updated_at) are identical."""
+    return feed.select(*SNAPSHOT_COLUMNS).distinct()
 
 
 def snapshot_history(feed: DataFrame) -> DataFrame:

@@ -58,7 +58,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
             "posted_at",
             "ingested_at",
         )
-        .dropDuplicates(["review_id"])
+        # Lines sharing a review_id are identical copies, so a full-row distinct
+        # removes them with a hash aggregate combined map-side (dropping
+        # duplicates on review_id alone would plan a sort-based first()).
+        .distinct()
     )
 
 
@@ -74,7 +77,7 @@ def quarantine(lines: DataFrame, source: str) -> DataFrame:
             rejection_reason().alias("reason"),
         )
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(["review_id"])
+        .distinct()
     )
 
 
