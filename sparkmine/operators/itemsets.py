@@ -239,8 +239,14 @@ def apriori(pairs: DataFrame, support: int, max_size: int | None = None,
 
 
 def chunked(pairs: DataFrame, chunks: int) -> DataFrame:
-    """Assign each basket to chunk ``basket_id mod chunks`` (non-negative)."""
-    return pairs.withColumn("chunk", F.pmod(F.col("basket_id"), F.lit(chunks)).cast("int"))
+    """Assign each basket to a chunk: ``basket_id mod chunks`` (non-negative) for
+    integral ids, a hash of the id modulo ``chunks`` for any other id type."""
+    from pyspark.sql.types import IntegralType
+
+    key = F.col("basket_id")
+    if not isinstance(pairs.schema["basket_id"].dataType, IntegralType):
+        key = F.xxhash64(key)
+    return pairs.withColumn("chunk", F.pmod(key, F.lit(chunks)).cast("int"))
 
 
 def son_local_candidates(pairs: DataFrame, support: int, chunks: int) -> DataFrame:

@@ -118,3 +118,15 @@ def test_approx_frequent_words_bounds(spark, data_root):
             assert w not in got
     for w, e in got.items():
         assert abs(e - exact[w]) <= 0.005 * n
+
+
+def test_methods_agree_on_category_baskets(spark, data_root):
+    from sparkmine.operators import businesses as biz
+
+    current = biz.current_snapshot(jobs.tables.businesses(spark, f"{data_root}/odd"))
+    pairs = itemsets.basket_pairs(biz.current_categories(current), "business_id", "category")
+    s = itemsets.support_count(0.01, itemsets.count_baskets(pairs))
+    results = {m: _as_dict(itemsets.frequent_itemsets(pairs, s, method=m))
+               for m in ("son", "apriori", "fpgrowth")}
+    assert results["son"] == results["apriori"] == results["fpgrowth"]
+    assert len(results["son"]) > 0
