@@ -48,11 +48,9 @@ def row_key(column: str) -> Column:
     return F.coalesce(F.col(column).cast("bigint"), F.lit(NO_ID))
 
 
-def add_columns(df: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
-    """``df`` with the fields of a struct column; they replace columns of the same names."""
+def add_columns(rows: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
+    """The fields of the struct column ``row`` and of ``values``, which win over equal names."""
     taken = {name.lower() for name in names}
-    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in taken]
-    return (
-        df.select(*kept, values.alias("__values"))
-        .select(*kept, *(F.col(f"__values.{name}") for name in names))
-    )
+    fields = rows.schema["row"].dataType.names
+    kept = [F.col("row").getField(c).alias(c) for c in fields if c.lower() not in taken]
+    return rows.select("row", values.alias("values")).select(*kept, *(F.col("values").getField(n).alias(n) for n in names))

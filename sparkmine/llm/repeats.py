@@ -1,10 +1,10 @@
 """Which token windows of a corpus also start earlier, found without pairs of documents.
 
-Runs of windows are dealt out by the hash of their least seed and sorted by the hash
-of all their text. A run whose whole text has an earlier holder is repeated. If a seed
-has runs of several texts, their windows may still agree in part; only these windows
-are looked up one by one. Everything else, which is most of a corpus, is done after
-the first sort.
+Runs of windows are put in buckets by the hash of their least seed and sorted by the hash
+of all their text. A run whose whole text has an earlier holder is repeated. If a bucket
+has runs of several texts, their windows may still agree in part; only these runs are cut
+into shorter pieces and looked up again. Everything else, which is most of a corpus, is
+done after the first sort.
 
 One seed can be part of a third of all rows. Each task therefore compares its own runs
 first and sends on one holder of each text per Arrow batch; what it has settled goes
@@ -17,158 +17,190 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.columns import document_groups, row_key, utf8
-from sparkmine.llm.windows import mix, window_hashes, window_runs
+from sparkmine.llm.windows import mix, text_hashes, window_runs
 from sparkmine.workspace import cut_lineage
 
 #: Token values and document offsets of some documents, from their bytes and byte offsets.
 Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-RUN = "anchor bigint, content bigint, id bigint, start bigint, n bigint, settled boolean"
-_FIELDS = ("anchor", "content", "id", "start", "n", "settled")
+#: A run of windows: its bucket, the hash of its text, the document's id and, in one number,
+#: first start, number of windows, the seed's distance from the start, and whether it is settled.
+RUN = "bucket bigint, content bigint, id bigint, place bigint"
+_FIELDS = ("bucket", "content", "id", "place")
+_START, _N, _SEED, _BITS = 23, 12, 1, (1 << 11) - 1
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _rows(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], _FIELDS
-    )
+def _batch(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _FIELDS)
 
 
-def _earlier(ids, starts, first_ids, first_starts, within: bool) -> np.ndarray:
+def _earlier(ids, places, first_ids, first_places, within: bool) -> np.ndarray:
     """Whether a holder comes after the first one; ``within``: also inside one document."""
-    return (ids != first_ids) | (starts != first_starts) if within else ids != first_ids
-
-
-def _settle(anchor, content, ids, starts, n, within: bool) -> pa.RecordBatch:
-    """Mark runs whose text has an earlier holder in the same batch, and scatter them."""
-    settled = np.zeros(len(anchor), bool)
-    key = anchor * np.uint64(3) + content
-    order = np.argsort(key, kind="stable")
-    same = key[order][1:] == key[order][:-1]
-    several = order[np.append(same, False) | np.insert(same, 0, False)] if len(key) else order
+    other = ids != first_ids
+    return other | (places >> _START != first_places >> _START) if within else other
+
+
+def _settle(bucket, content, ids, start, n, seed, within: bool) -> pa.RecordBatch:
+    """Rows for the runs; those whose text has an earlier holder among them are settled, and get
+    buckets at random."""
+    bucket = (bucket >> np.uint64(32)).astype(np.int64)
+    content = content.view(np.int64)
+    place = (start << _START) | (n << _N) | (seed << _SEED)
+    order = np.argsort(content, kind="stable")
+    same = content[order][1:] == content[order][:-1]
+    several = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
     if len(several):
-        several = several[np.lexsort((starts[several], ids[several], key[several]))]
-        k, i, s = key[several], ids[several], starts[several]
-        new = np.insert(k[1:] != k[:-1], 0, True)
+        several = several[np.lexsort((place[several], ids[several], content[several]))]
+        c, i, p = content[several], ids[several], place[several]
+        new = np.insert(c[1:] != c[:-1], 0, True)
         first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        settled[several] = _earlier(i, s, i[first], s[first], within)
-        lone = np.flatnonzero(settled)
-        anchor = anchor.copy()
-        anchor[lone] = mix(ids[lone].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + starts[lone].view(np.uint64))
-    return _rows(anchor, content, ids, starts, n, settled)
+        lone = several[_earlier(i, p, i[first], p[first], within)]
+        place[lone] |= 1
+        spread = mix(ids[lone].view(np.uint64) * _ODD + place[lone].view(np.uint64))
+        bucket[lone] = (spread >> np.uint64(32)).astype(np.int64)
+        content[lone] = spread.view(np.int64)
+    return _batch(bucket, content, ids, place)
 
 
 def _first_holders(within: bool, partly: bool):
-    """Over sorted runs: pass on those with an earlier holder (``settled``) and, if ``partly``,
-    the first holders of each text where a seed has several texts."""
+    """Over sorted runs: pass on those with an earlier holder as settled and, if ``partly``, the
+    first holders of each text where a bucket has several texts."""
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # seed, text, first id, first start, whether the seed has had several texts
-        waiting: list[np.ndarray] = []  # first holders of a seed's only text so far
+        last = None  # bucket, text, first id, first place, whether the bucket has had several texts
+        waiting: list[list[np.ndarray]] = []  # first holders of a bucket's only text so far
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, c, i, s, n, settled = (batch.column(f).to_numpy(zero_copy_only=False) for f in _FIELDS)
-            size = len(a)
-            seed_new, text_new = np.ones(size, bool), np.ones(size, bool)
-            seed_new[1:] = a[1:] != a[:-1]
-            text_new[1:] = seed_new[1:] | (c[1:] != c[:-1])
-            if last and last[0] == a[0]:
-                seed_new[0] = False
-                text_new[0] = last[1] != c[0]
-            first = np.maximum.accumulate(np.where(text_new, np.arange(size), -1))
-            first_id, first_start = i[first], s[first]
+            b, c, i, p = (batch.column(f).to_numpy(zero_copy_only=False) for f in _FIELDS)
+            size = len(b)
+            new_bucket, new_text = np.ones(size, bool), np.ones(size, bool)
+            new_bucket[1:] = b[1:] != b[:-1]
+            new_text[1:] = new_bucket[1:] | (c[1:] != c[:-1])
+            if last and last[0] == b[0]:
+                new_bucket[0] = False
+                new_text[0] = last[1] != c[0]
+            first = np.maximum.accumulate(np.where(new_text, np.arange(size), -1))
+            first_id, first_place = i[first], p[first]
             if last:
-                first_id[first < 0], first_start[first < 0] = last[2], last[3]
-            repeated = settled | _earlier(i, s, first_id, first_start, within)
-            passed = repeated.copy()
-            open_seeds = np.flatnonzero(seed_new)
-            seed = np.cumsum(seed_new)  # 0: goes on from the batch before
-            texts = np.bincount(seed, text_new, int(seed[-1]) + 1)
+                first_id[first < 0], first_place[first < 0] = last[2], last[3]
+            settled = (p & 1 == 1) | _earlier(i, p, first_id, first_place, within)
+            passed = settled.copy()
+            own = np.cumsum(new_bucket)  # 0: goes on from the batch before
+            texts = np.bincount(own, new_text, int(own[-1]) + 1)
             texts[0] += (1 + last[4]) if last else 0
             if partly:
-                if waiting and texts[0] > 1 and seed[0] == 0:
-                    yield _rows(*(np.concatenate(x) for x in zip(*waiting, strict=True)))
-                if texts[0] > 1 or len(open_seeds):
+                if waiting and texts[0] > 1 and own[0] == 0:
+                    yield _batch(*(np.concatenate(x) for x in zip(*waiting, strict=True)))
+                if texts[0] > 1 or own[-1] > 0:
                     waiting = []
-                passed |= texts[seed] > 1
+                passed |= texts[own] > 1
                 if texts[-1] == 1:
-                    held = np.flatnonzero((seed == seed[-1]) & ~repeated)
-                    waiting.append([x[held] for x in (a, c, i, s, n, settled)])
-            last = (a[-1], c[-1], first_id[-1], first_start[-1], int(texts[-1] > 1))
+                    held = np.flatnonzero((own == own[-1]) & ~settled)
+                    waiting.append([x[held] for x in (b, c, i, p)])
+            last = (b[-1], c[-1], first_id[-1], first_place[-1], int(texts[-1] > 1))
             if passed.any():
-                yield _rows(*(x[passed] for x in (a, c, i, s, n, repeated)))
+                yield _batch(b[passed], c[passed], i[passed], (p | settled)[passed])
 
     return over
 
 
 def _look_up(runs: DataFrame, within: bool, partly: bool) -> DataFrame:
-    dealt = runs.repartition("anchor").sortWithinPartitions("anchor", "content", "id", "start")
+    dealt = runs.repartition("bucket").sortWithinPartitions("bucket", "content", "id", "place")
     return dealt.mapInArrow(_first_holders(within, partly), RUN)
 
 
-def repeated_windows(
-    documents: DataFrame, tokens: Tokens, window: int, seed: int, within: bool
-) -> DataFrame:
-    """For each document id with any: ``spans``, the starts of repeated windows as (start, n).
-
-    ``documents`` has the columns ``id`` (bigint, without nulls) and ``text``. A window is
-    repeated if the same tokens also start in a document with a smaller id or, if ``within``,
-    earlier in the same one. Rows that share an id count as copies of one document.
-    """
-
-    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs_of(tokens: Tokens, window: int, seed: int, within: bool):
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, parts = batch.column("id").to_numpy(zero_copy_only=False), []
             for row, data, bounds in document_groups(batch.column("text")):
                 values, own = tokens(data, bounds)
-                start, n, anchor, content = window_runs(values, own, window, seed)
+                start, n, away, anchor, content = window_runs(values, own, window, seed)
                 document = np.searchsorted(own, start, "right") - 1
-                parts.append((anchor, content, ids[row + document], start - own[document], n))
+                parts.append((anchor, content, ids[row + document], start - own[document], n, away))
             if parts:
                 yield _settle(*(np.concatenate(x) for x in zip(*parts, strict=True)), within)
 
-    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return over
+
+
+def _pieces_of(tokens: Tokens, text: str, window: int, step: int, within: bool):
+    """Cut runs at every ``step`` windows, counted from the seed, so that equal pieces are cut alike."""
+
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, parts = batch.column("id").to_numpy(zero_copy_only=False), []
-            spans = batch.column("spans")
-            first = spans.offsets.to_numpy() - spans.offsets[0].as_py()
-            start, n, anchor = (x.to_numpy(zero_copy_only=False) for x in spans.flatten().flatten())
-            for row, data, bounds in document_groups(batch.column("text")):
+            runs = batch.column("runs")
+            first = runs.offsets.to_numpy() - runs.offsets[0].as_py()
+            bucket, place = (x.to_numpy(zero_copy_only=False) for x in runs.flatten().flatten())
+            for row, data, bounds in document_groups(pc.struct_field(batch.column("row"), text)):
                 values, own = tokens(data, bounds)
-                rows = len(bounds) - 1
-                low, high = first[row], first[row + rows]
-                document = np.repeat(np.arange(rows), np.diff(first[row : row + rows + 1]))
-                count = n[low:high]
-                each = np.repeat(np.arange(high - low), count)
-                step = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-                local = start[low:high][each] + step
-                at, document = local + own[document[each]], document[each]
+                size = np.diff(first[row : row + len(bounds)])
+                part = slice(first[row], first[row + len(size)])
+                document, p = np.repeat(np.arange(len(size)), size), place[part]
+                start, n, seed = p >> _START, (p >> _N) & _BITS, (p >> _SEED) & _BITS
+                top = seed // step
+                count = top - (seed - n + 1) // step + 1
+                each = np.repeat(np.arange(len(count)), count)
+                k = top[each] - (np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count))
+                most = np.minimum(k * step + step - 1, seed[each])
+                least = np.maximum(k * step, (seed - n + 1)[each])
+                local, n = start[each] + seed[each] - most, most - least + 1
+                document = document[each]
+                at, length = own[document] + local, n + window - 1
                 order = np.argsort(at, kind="stable")
-                order = order[at[order] + window <= own[document[order] + 1]]
-                at, document, each, local = at[order], document[order], each[order], local[order]
-                ones = np.ones(len(at), np.int64)
-                parts.append((
-                    window_hashes(values, at, window), anchor[low:high][each].view(np.uint64),
-                    ids[row + document], local, ones,
-                ))
+                order = order[(at + length)[order] <= own[document[order] + 1]]
+                at, length, document, each = at[order], length[order], document[order], each[order]
+                anchor = mix(bucket[part][each].view(np.uint64) * _ODD + k[order].view(np.uint64))
+                content = text_hashes(values, at, length)
+                parts.append((anchor, content, ids[row + document], local[order], n[order], most[order]))
             if parts:
                 yield _settle(*(np.concatenate(x) for x in zip(*parts, strict=True)), within)
 
-    runs = documents.select("id", "text").mapInArrow(runs_of, RUN)
-    found = cut_lineage(_look_up(runs, within, True))
-    partial = (
-        found.filter(~F.col("settled"))
-        .groupBy("id").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("spans"))
-    )
-    windows = documents.select("id", "text").join(partial, "id").mapInArrow(windows_of, RUN)
-    return (
-        found.filter("settled").union(_look_up(windows, within, False).filter("settled"))
-        .groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    return over
+
+
+def join_repeats(
+    documents: DataFrame, id_column: str, text_column: str,
+    tokens: Tokens, window: int, seed: int, within: bool, steps: tuple[int, ...] = (1,),
+) -> DataFrame:
+    """Each document as ``row``, with ``runs``: (start, n) of its repeated windows, null if none.
+
+    A window is repeated if the same tokens also start in a document with a smaller id or, if
+    ``within``, earlier in the same one. Runs that agree with others only in part are cut into
+    pieces of so many windows in turn; the last of ``steps`` is 1. A null id sorts first. Rows that
+    share an id count as copies of one document.
+    """
+    rows = documents.select(row_key(id_column).alias("id"), F.struct("*").alias("row"))
+    texts = documents.select(row_key(id_column).alias("id"), F.col(text_column).alias("text"))
+    level = cut_lineage(_look_up(texts.mapInArrow(_runs_of(tokens, window, seed, within), RUN), within, True))
+    is_settled = F.col("place").bitwiseAND(F.lit(1)) == 1
+    repeated = level.filter(is_settled)
+    for step in steps:
+        open_runs = level.filter(~is_settled).groupBy("id").agg(
+            F.collect_list(F.struct("bucket", "place")).alias("runs")
+        )
+        pieces = rows.join(open_runs, "id").mapInArrow(
+            _pieces_of(tokens, text_column, window, step, within), RUN
+        )
+        level = _look_up(pieces, within, step > 1)
+        repeated = repeated.union(level.filter(is_settled))
+    spans = repeated.groupBy("id").agg(
+        F.collect_list(
+            F.struct(
+                F.shiftright("place", _START).alias("start"),
+                F.shiftright("place", _N).bitwiseAND(F.lit(_BITS)).alias("n"),
+            )
+        ).alias("runs")
     )
+    return rows.join(spans, "id", "left")
 
 
 def covered(starts: np.ndarray, n: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,11 +212,6 @@ def covered(starts: np.ndarray, n: np.ndarray, window: int) -> tuple[np.ndarray,
     return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)]
 
 
-def keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The id and text that windows are looked up by."""
-    return documents.select(row_key(id_column).alias("id"), F.col(text_column).alias("text"))
-
-
 def cut_text(keep: Callable[[bytes, np.ndarray, np.ndarray], dict]):
     """An Arrow function over (text, spans) that calls ``keep`` for each whole text."""
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.columns import add_columns, row_key
-from sparkmine.llm.repeats import covered, cut_text, keyed, repeated_windows
+from sparkmine.llm.columns import add_columns
+from sparkmine.llm.repeats import covered, cut_text, join_repeats
 from sparkmine.llm.windows import word_values, words
 
 RESULT = "n_words bigint, removed array<struct<first:bigint,last:bigint>>, kept string"
@@ -43,8 +43,8 @@ def remove_repeated_passages(
     document and don't remove each other; a null id sorts first. Columns named like a result are
     replaced.
     """
-    spans = repeated_windows(
-        keyed(documents, id_column, text_column), _word_tokens, min_words, anchor_words, within=False
+    joined = join_repeats(
+        documents, id_column, text_column, _word_tokens, min_words, anchor_words, within=False
     )
 
     def keep(text: bytes, starts: np.ndarray, n: np.ndarray) -> dict:
@@ -64,7 +64,4 @@ def remove_repeated_passages(
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(over(text, spans), _TYPE)
 
-    joined = documents.withColumn("__id", row_key(id_column)).join(
-        spans.select(F.col("id").alias("__id"), F.col("spans").alias("__spans")), "__id", "left"
-    )
-    return add_columns(joined, cut(text_column, "__spans"), ["n_words", "removed", "kept"]).drop("__id", "__spans")
+    return add_columns(joined, cut(F.col("row").getField(text_column), "runs"), ["n_words", "removed", "kept"])

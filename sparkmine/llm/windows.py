@@ -69,9 +69,10 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
 
 def window_runs(
     values: np.ndarray, bounds: np.ndarray, window: int, seed: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one least seed: first start, number of windows, hash of the seed,
-    hash of all tokens under the run. ``bounds`` are the documents' offsets; no window crosses one.
+) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one least seed: first start, number of windows, the seed's distance
+    from that start, its hash, and the hash of all tokens under the run. ``bounds`` are the
+    documents' offsets; no window crosses one.
     """
     found: list[tuple[np.ndarray, ...]] = []
     for low in range(0, len(values) - window + 1, SEGMENT):
@@ -91,24 +92,25 @@ def window_runs(
         ends = np.append(starts[1:], size)
         keep = inside[starts]
         starts, ends = starts[keep], ends[keep]
-        anchors = seeds[(least[starts] & _PLACE).astype(np.int64)]
-        found.append((starts + low, ends - starts, anchors, _span(prefixes, starts, ends + window - 1)))
+        at = (least[starts] & _PLACE).astype(np.int64)
+        content = _span(prefixes, starts, ends + window - 1)
+        found.append((starts + low, ends - starts, at - starts, seeds[at], content))
     if not found:
         none = np.zeros(0, np.int64)
-        return none, none, none.astype(np.uint64), none.astype(np.uint64)
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def window_hashes(values: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """Hash of the window at each start; the starts ascend."""
+def text_hashes(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash of so many tokens at each start; the starts ascend."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
         low = int(starts[at])
         end = int(np.searchsorted(starts, low + SEGMENT))
-        prefixes = _prefixes(values[low : low + SEGMENT + window - 1])
+        prefixes = _prefixes(values[low : low + SEGMENT + int(sizes[at:end].max())])
         own = starts[at:end] - low
-        out[at:end] = _span(prefixes, own, own + window)
+        out[at:end] = _span(prefixes, own, own + sizes[at:end])
         at = end
     return out
 
