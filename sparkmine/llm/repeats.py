@@ -132,19 +132,21 @@ def _runs_of(tokens: Tokens, window: int, seed: int, within: bool):
 
 
 def _pieces_of(tokens: Tokens, text: str, window: int, step: int, within: bool):
-    """Cut runs at every ``step`` windows, counted from the seed, so that equal pieces are cut alike."""
+    """Cut runs at every ``step`` windows, counted from the seed, so that equal pieces are cut alike.
+    A piece's bucket stands for the text that all windows of a whole piece have in common.
+    """
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, parts = batch.column("id").to_numpy(zero_copy_only=False), []
             runs = batch.column("runs")
             first = runs.offsets.to_numpy() - runs.offsets[0].as_py()
-            bucket, place = (x.to_numpy(zero_copy_only=False) for x in runs.flatten().flatten())
+            places = runs.flatten().to_numpy(zero_copy_only=False)
             for row, data, bounds in document_groups(pc.struct_field(batch.column("row"), text)):
                 values, own = tokens(data, bounds)
                 size = np.diff(first[row : row + len(bounds)])
                 part = slice(first[row], first[row + len(size)])
-                document, p = np.repeat(np.arange(len(size)), size), place[part]
+                document, p = np.repeat(np.arange(len(size)), size), places[part]
                 start, n, seed = p >> _START, (p >> _N) & _BITS, (p >> _SEED) & _BITS
                 top = seed // step
                 count = top - (seed - n + 1) // step + 1
@@ -157,10 +159,13 @@ def _pieces_of(tokens: Tokens, text: str, window: int, step: int, within: bool):
                 at, length = own[document] + local, n + window - 1
                 order = np.argsort(at, kind="stable")
                 order = order[(at + length)[order] <= own[document[order] + 1]]
-                at, length, document, each = at[order], length[order], document[order], each[order]
-                anchor = mix(bucket[part][each].view(np.uint64) * _ODD + k[order].view(np.uint64))
+                at, length, document = at[order], length[order], document[order]
                 content = text_hashes(values, at, length)
-                parts.append((anchor, content, ids[row + document], local[order], n[order], most[order]))
+                common = at + (most - k * step)[order]
+                back = np.argsort(common, kind="stable")
+                bucket = np.empty_like(content)
+                bucket[back] = text_hashes(values, common[back], np.full(len(at), window - step + 1))
+                parts.append((bucket, content, ids[row + document], local[order], n[order], most[order]))
             if parts:
                 yield _settle(*(np.concatenate(x) for x in zip(*parts, strict=True)), within)
 
@@ -184,9 +189,7 @@ def join_repeats(
     is_settled = F.col("place").bitwiseAND(F.lit(1)) == 1
     repeated = level.filter(is_settled)
     for step in steps:
-        open_runs = level.filter(~is_settled).groupBy("id").agg(
-            F.collect_list(F.struct("bucket", "place")).alias("runs")
-        )
+        open_runs = level.filter(~is_settled).groupBy("id").agg(F.collect_list("place").alias("runs"))
         pieces = rows.join(open_runs, "id").mapInArrow(
             _pieces_of(tokens, text_column, window, step, within), RUN
         )

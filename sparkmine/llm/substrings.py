@@ -44,7 +44,7 @@ def remove_repeated_passages(
     replaced.
     """
     joined = join_repeats(
-        documents, id_column, text_column, _word_tokens, min_words, anchor_words, within=False
+        documents, id_column, text_column, _word_tokens, min_words, anchor_words, within=False, steps=(4, 1)
     )
 
     def keep(text: bytes, starts: np.ndarray, n: np.ndarray) -> dict:

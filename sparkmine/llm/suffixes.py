@@ -43,7 +43,7 @@ def remove_repeated_bytes(
     don't remove each other; a null id sorts first. Columns named like a result are replaced.
     """
     joined = join_repeats(
-        documents, id_column, text_column, _byte_tokens, min_bytes, q, within=True, steps=(8, 1)
+        documents, id_column, text_column, _byte_tokens, min_bytes, q, within=True, steps=(32, 8, 1)
     )
 
     def keep(text: bytes, starts: np.ndarray, n: np.ndarray) -> dict:
