@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.llm import bpe
+from sparkmine.llm.mixing import mix_sources
+from sparkmine.llm.simhash import near_copies as find_near_copies
 from sparkmine.llm.substrings import remove_repeated_passages
 from sparkmine.llm.suffixes import remove_repeated_bytes
 from sparkmine.sources.tables import read_table
@@ -36,3 +39,32 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", _range_lengths("removed").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the first document that near copies lead to."""
+    return find_near_copies(_documents(spark, data_dir))
+
+
+def rotating_weights(sources: list[str | None]) -> dict[str | None, float]:
+    """Weights 5, 2 and 1 in turn."""
+    return {source: (5.0, 2.0, 1.0)[k % 3] for k, source in enumerate(sources)}
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes from each document."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
+    return mix_sources(documents, rotating_weights).select(
+        "doc_id", "size", "source_size", "target", "taken", "source"
+    )
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    ranks = bpe.default_ranks()
+    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode(F.col("text"), ranks).alias("code"))
+    decoded = encoded.select("doc_id", F.col("code.ids").alias("ids")).withColumn("text", bpe.decode(F.col("ids"), ranks))
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
