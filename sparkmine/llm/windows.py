@@ -115,9 +115,14 @@ def text_hashes(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np
     return out
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of consecutive documents: byte starts, byte ends, and word offsets of the documents."""
-    solid = ~WORD_BREAK[data]
+def words(
+    data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = WORD_BREAK
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of consecutive documents: byte starts, byte ends, and word offsets of the documents.
+
+    ``breaks`` tells for each byte value whether it separates words.
+    """
+    solid = ~breaks[data]
     before = np.zeros(len(solid), bool)
     before[1:] = solid[:-1]
     inner = bounds[(bounds > 0) & (bounds < len(data))]
