@@ -17,7 +17,7 @@ from sparkmine.llm.columns import document_groups, utf8
 from sparkmine.llm.splitting import piece_starts
 
 #: Entries that a task keeps of pieces it has merged.
-CACHE_PIECES = 300_000
+CACHE_PIECES = 150_000
 
 
 def read_ranks(path: str) -> bytes:

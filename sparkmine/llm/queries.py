@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm import bpe
+from sparkmine.llm.fingerprints import compare_with_edits
+from sparkmine.llm.html_text import extract_main_text
+from sparkmine.llm.language_models import score_documents
 from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.simhash import near_copies as find_near_copies
 from sparkmine.llm.substrings import remove_repeated_passages
 from sparkmine.llm.suffixes import remove_repeated_bytes
+from sparkmine.llm.toxicity import fit_severity, is_toxic
+from sparkmine.llm.vector_search import top_k
 from sparkmine.sources.tables import read_table
 
 
@@ -68,3 +73,40 @@ def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def weighted_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document, and its likeness to an edited copy and to the next document."""
+    return compare_with_edits(_documents(spark, data_dir))
+
+
+def cross_entropy_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much less a model of documents labelled good is surprised by each document than one of the others."""
+    good = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("is_target")
+    )
+    return score_documents(_documents(spark, data_dir).join(good, "doc_id", "left"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    return extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity grade of each document, and whether it counts as toxic."""
+    documents = _documents(spark, data_dir)
+    model = fit_severity(documents, read_table(spark, data_dir, "labels", ["doc_id", "toxic"]))
+    graded = documents.select("doc_id", model.severity(F.col("text")).alias("severity"))
+    return graded.withColumn("toxic", is_toxic(F.col("severity")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best inner products for every hundredth embedding against all others."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("bigint"))
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]).filter(finite).select(
+        F.col("vec_id").alias("id"), whole.alias("vector")
+    )
+    return top_k(vectors, vectors.filter(F.col("id") % 100 == 0))
