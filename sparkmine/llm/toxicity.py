@@ -21,6 +21,8 @@ from sparkmine.llm.windows import word_values, words
 FEATURE_BITS = 22
 #: Most labelled texts that a model is fitted on; they are chosen by a hash of their ids.
 FIT_TEXTS = 12_000
+#: Expected grade from which a text counts as toxic. Short texts with one insult get about this much.
+TOXIC_FROM = 0.25
 #: What a unit of weight costs, against the mean log loss: words that add nothing get none.
 WEIGHT_COST = 1e-4
 #: Words enter the model if texts that hold them are toxic more often, by so many standard errors.
@@ -140,5 +142,5 @@ def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
 
 
 def is_toxic(severity: Column) -> Column:
-    """Whether the expected grade is nearer to a toxic grade than to none."""
-    return severity >= 0.5
+    """Whether a text is to be treated as toxic: from an expected grade of TOXIC_FROM on."""
+    return severity >= TOXIC_FROM
