@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm import bpe
-from sparkmine.llm.columns import row_key
+from sparkmine.llm.columns import bound_batches, row_key
 from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.queries import rotating_weights
 from sparkmine.llm.simhash import near_copies
@@ -59,6 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text as little-endian 32-bit numbers, the byte offsets of its pieces, and
     whether decoding the ids gives the text back."""
+    bound_batches(spark)
     ranks = bpe.default_ranks()
     coded = docs.select("doc_id", "source", "lang", "text", bpe.encode(F.col("text"), ranks).alias("code"))
     ids = F.col("code.ids")

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Whole documents are worked on in groups of about this many bytes, so the numpy
@@ -18,6 +18,16 @@ GROUP_BYTES = 4 << 20
 NO_ID = -(2**63)
 
 
+#: Bytes of text that a Python worker gets at once, unless the session sets another limit than Spark's.
+BATCH_SETTING, SPARK_BATCH, BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small enough for two Python workers beside an executor's heap."""
+    if spark.conf.get(BATCH_SETTING, SPARK_BATCH) == SPARK_BATCH:
+        spark.conf.set(BATCH_SETTING, BATCH)
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column and its ``len + 1`` value offsets; nulls are empty."""
     if isinstance(column, pa.ChunkedArray):

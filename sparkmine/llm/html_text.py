@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.columns import add_columns
+from sparkmine.llm.columns import add_columns, bound_batches
 
 #: What a container passes on to the one around it, for each character of text.
 PASSED_ON = 0.95
@@ -167,6 +167,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     or empty page, or one without text, gives an empty text; pages without a host vote together. Another
     column named ``text`` is replaced.
     """
+    bound_batches(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

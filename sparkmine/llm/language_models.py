@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.columns import document_groups
+from sparkmine.llm.columns import bound_batches, document_groups
 
 #: Weight of the shorter context in each conditional probability, in counts.
 BACKOFF = 8.0
@@ -90,6 +90,7 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id") -> DataFram
     empty; texts of fewer than three bytes have no tokens and difference 0, as have all texts if there
     is no target or no background.
     """
+    bound_batches(documents.sparkSession)
     marked = documents.select(id_column, "text", F.coalesce(F.col("is_target"), F.lit(False)).alias("is_target"))
     table = count_trigrams(marked).toArrow().sort_by("code")
     codes, target, background = (np.asarray(column.combine_chunks()) for column in table.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm import bpe
+from sparkmine.llm.columns import bound_batches
 from sparkmine.llm.fingerprints import compare_with_edits
 from sparkmine.llm.html_text import extract_main_text
 from sparkmine.llm.language_models import score_documents
@@ -66,6 +67,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
+    bound_batches(spark)
     ranks = bpe.default_ranks()
     encoded = _documents(spark, data_dir).select("doc_id", bpe.encode(F.col("text"), ranks).alias("code"))
     decoded = encoded.select("doc_id", F.col("code.ids").alias("ids")).withColumn("text", bpe.decode(F.col("ids"), ranks))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.columns import document_groups, row_key, utf8
+from sparkmine.llm.columns import bound_batches, document_groups, row_key, utf8
 from sparkmine.llm.windows import mix, text_hashes, window_runs
 from sparkmine.workspace import cut_lineage
 
@@ -183,6 +183,7 @@ def join_repeats(
     pieces of so many windows in turn; the last of ``steps`` is 1. A null id sorts first. Rows that
     share an id count as copies of one document.
     """
+    bound_batches(documents.sparkSession)
     rows = documents.select(row_key(id_column).alias("id"), F.struct("*").alias("row"))
     texts = documents.select(row_key(id_column).alias("id"), F.col(text_column).alias("text"))
     level = cut_lineage(_look_up(texts.mapInArrow(_runs_of(tokens, window, seed, within), RUN), within, True))

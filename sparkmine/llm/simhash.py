@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.columns import NO_ID, row_key, utf8
+from sparkmine.llm.columns import NO_ID, bound_batches, row_key, utf8
 from sparkmine.llm.components import connected_components
 from sparkmine.workspace import cut_lineage
 
@@ -133,6 +133,7 @@ def near_copies(
     Documents are linked if their fingerprints differ in at most ``max_bits`` (0 to 7) bits;
     ``component_id`` is the least id that links lead to. A null id sorts first and stays null.
     """
+    bound_batches(documents.sparkSession)
     prints = cut_lineage(
         documents.select(row_key(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("print"))
     )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.columns import document_groups
+from sparkmine.llm.columns import bound_batches, document_groups
 from sparkmine.llm.windows import word_values, words
 
 #: Words are told apart by so many bits of their hash.
@@ -117,6 +117,7 @@ def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     grade 2 if they hold more telling words than the median toxic text, and else 1. Without labelled
     texts of both kinds nothing is found toxic.
     """
+    bound_batches(documents.sparkSession)
     chosen = (
         labels.filter("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(FIT_TEXTS)
