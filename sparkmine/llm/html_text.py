@@ -95,12 +95,10 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if tag in _INLINE:
             if tag == "a":
                 in_link = not found[2]
-            if found[2] or not _is_aside(tag, found[4], True):
+            # An inline element that is left out is kept apart, with those of its kind within it.
+            within = bool(stack) and stack[-1][0] == f"{tag}*"
+            if tag in _VOID or not (within or (not found[2] and _is_aside(tag, found[4], True))):
                 continue
-            if tag in _VOID:
-                continue
-            tag = f"{tag}*"  # an inline element that is left out, with what it holds
-        elif found[2] and stack and stack[-1][0] == f"{tag}*":
             tag = f"{tag}*"
         yield from close()
         if found[2]:

@@ -9,7 +9,7 @@ SHOP = (
     '<div id="comments"><p>I disagree with all of this text, which is far longer than the article itself ever was.</p></div>'
     '<aside><p>Other stories</p></aside><form>Name<input></form><footer>&copy; 2020</footer></body></html>'
 )
-PLAIN = "<nav>Go</nav><article><header><h1>T</h1></header><p>Some words<br>here</p></article><div class='cookie-notice'>OK?</div>"
+PLAIN = "<nav>Go</nav><article><header><h1>T</h1></header><p>Some words<br>here<span class='share'><span>Tweet</span> it</span></p></article><div class='cookie-notice'>OK?</div>"
 
 
 def test_layouts_and_odd_pages(spark):
