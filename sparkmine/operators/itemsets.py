@@ -135,7 +135,11 @@ def _threshold_ok(count: Column, keys: Sequence[str], support: int,
     if not keys:
         return count >= support
     # Local threshold of a chunk with m of the N baskets: count * N >= s * m.
-    return count * F.lit(n_baskets) >= F.lit(support) * F.col("_m")
+    # The products can pass 64 bits.
+    wide = "decimal(19,0)"
+    return count.cast(wide) * F.lit(n_baskets).cast(wide) >= (
+        F.lit(support).cast(wide) * F.col("_m").cast(wide)
+    )
 
 
 def _pruned_candidates(level: DataFrame, keys: Sequence[str], k: int) -> DataFrame:

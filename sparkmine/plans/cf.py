@@ -10,6 +10,7 @@ from sparkmine.operators import evaluate, neighbors
 from sparkmine.plans.common import job_dir, write_and_reload
 from sparkmine.plans.ratings import clean_test, current_train_ratings
 from sparkmine.sources import files, tables
+from sparkmine.workspace import cut_lineage
 
 PREDICTION_HEADER = ["UserID", "MovieId", "Pred_rating"]
 
@@ -45,7 +46,8 @@ def write_predictions_csv(predictions: DataFrame, path: str) -> None:
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = files.read_csv_strings(spark, path, PREDICTION_HEADER)
-    return raw.select("UserID", "MovieId", F.col("Pred_rating").cast("double").alias("Pred_rating"))
+    ids = (F.coalesce(c, F.lit("")).alias(c) for c in PREDICTION_HEADER[:2])  # CSV reads "" as NULL
+    return raw.select(*ids, F.col("Pred_rating").cast("double").alias("Pred_rating"))
 
 
 def user_cf_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,12 +105,12 @@ def cf_error_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluate.rmse_by(labelled, "category")
 
 
-# Number of most-rated businesses whose requests the popular-item job scores.
-POPULAR_BUSINESSES = 20
+# Share of all rating accounts from which a business counts as popular.
+POPULAR_SHARE = 0.01
 
 
 def cf_popular_item_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Predictions for every held-out request on the most-rated businesses.
+    """Predictions for every held-out request on businesses that 1% of all accounts have rated.
 
     These requests have the largest all-rater neighbourhoods; the job reports
     each prediction with its neighbourhood size and basis so that the cost and
@@ -116,11 +118,10 @@ def cf_popular_item_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     ratings = current_train_ratings(spark, sf_dir)
     popularity = ratings.groupBy("business_id").agg(F.count(F.lit(1)).alias("business_raters"))
-    top = popularity.orderBy(F.col("business_raters").desc(), "business_id").limit(
-        POPULAR_BUSINESSES
-    )
-    reqs = requests(truth_rows(spark, sf_dir)).join(F.broadcast(top), "business_id", "left_semi")
+    least = POPULAR_SHARE * ratings.select("user_id").distinct().count()
+    top = cut_lineage(popularity.where(F.col("business_raters") >= least))
+    reqs = requests(truth_rows(spark, sf_dir)).join(top, "business_id", "left_semi")
     scored = neighbors.score_requests(ratings, reqs)
-    return scored.join(F.broadcast(top), "business_id").select(
+    return scored.join(top, "business_id").select(
         "user_id", "business_id", "business_raters", "n_weighted", "basis", "prediction"
     )

@@ -10,6 +10,7 @@ from sparkmine.operators import itemsets, sketches
 from sparkmine.plans.common import job_dir, write_and_reload
 from sparkmine.plans.ratings import clean_train
 from sparkmine.sources import files, tables
+from sparkmine.workspace import cut_lineage
 
 # Support of the word-basket jobs, as a fraction of the baskets (rounded up).
 WORD_SUPPORT_FRACTION = 0.05
@@ -67,8 +68,10 @@ def son_candidate_support(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
-    pairs = word_pairs(spark, sf_dir)
-    return itemsets.son_frequent_itemsets(pairs, _word_support(pairs), SON_CHUNKS)
+    baskets = cut_lineage(itemsets.baskets(word_pairs(spark, sf_dir)))
+    n = baskets.count()
+    support = itemsets.support_count(WORD_SUPPORT_FRACTION, n)
+    return itemsets.fpgrowth_itemsets(baskets, support, n)
 
 
 def write_itemset_report(lines: DataFrame, path: str) -> None:
@@ -81,7 +84,7 @@ def write_itemset_report(lines: DataFrame, path: str) -> None:
 
 
 def son_frequent_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every word set in at least 5% of the baskets, by SON; also writes the text report."""
+    """Every word set in at least 5% of the baskets, by FP-growth; also writes the text report."""
     out = job_dir(spark, "son_frequent_itemsets")
     found = write_and_reload(_frequent_words(spark, sf_dir), f"{out}/itemsets")
     write_itemset_report(itemsets.report_lines(found), f"{out}/report")

@@ -93,7 +93,7 @@ def apply_ingestion_days(
     calendar day) is brought to the driver.
     """
     dated = lines.where(F.col("ingested_at").isNotNull()).withColumn(
-        "_day", F.to_date("ingested_at")
+        "_day", F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int"))
     )
     done = table.applied_batches()
     days = [r[0] for r in dated.select("_day").distinct().orderBy("_day").collect()]

@@ -39,6 +39,8 @@ def write_headerless_csv(df: DataFrame, path: str, mode: str = "overwrite") -> N
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -50,6 +52,8 @@ def write_csv_with_header(df: DataFrame, path: str, mode: str = "overwrite") ->
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -59,17 +63,8 @@ def write_text_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(F.col(column).alias("value")).coalesce(1).write.mode("overwrite").text(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 # --- raw text inputs --------------------------------------------------------------------
 
-SURVEY_CSV_COLUMNS = ["country", "salary", "salary_type"]
 RATING_CSV_COLUMNS = ["user_id", "business_id", "stars"]
 
 
@@ -96,6 +91,6 @@ def read_ratings_csv(spark: SparkSession, path: str, review_ids: bool = False) -
 
 
 def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless ``basket, item`` lines; further fields are ignored."""
-    raw = spark.read.option("header", False).option("inferSchema", False).csv(path)
-    return raw.select(F.col("_c0").alias("basket_id"), F.col("_c1").alias("item"))
+    """Headerless ``basket, item`` lines; further fields are ignored and an empty item stays empty."""
+    raw = read_csv_strings(spark, path, ["basket_id", "item"], header=False)
+    return raw.select("basket_id", F.coalesce("item", F.lit("")).alias("item"))

@@ -23,7 +23,6 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
-SURVEY_COLUMNS = ["respondent_id", "country", "salary", "salary_type", "submitted_at"]
 RATING_COLUMNS = ["review_id", "user_id", "business_id", "stars", "posted_at", "ingested_at"]
 BUSINESS_COLUMNS = [
     "business_id", "name", "city", "state", "categories", "is_open", "updated_at",

@@ -5,6 +5,7 @@ import itertools
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sparkmine.operators import itemsets
 from sparkmine.plans import itemsets as jobs
@@ -130,3 +131,9 @@ def test_methods_agree_on_category_baskets(spark, data_root):
                for m in ("son", "apriori", "fpgrowth")}
     assert results["son"] == results["apriori"] == results["fpgrowth"]
     assert len(results["son"]) > 0
+
+
+def test_local_threshold_beyond_64_bits(spark):
+    rows = spark.createDataFrame([(3_000_000_000, 4_000_000_000)], "n bigint, _m bigint")
+    ok = itemsets._threshold_ok(F.col("n"), ["chunk"], 9_000_000_000, 12_000_000_000)
+    assert rows.select(ok).first()[0]
