@@ -131,7 +131,10 @@ def compare_with_edits(documents: DataFrame, id_column: str = "doc_id", text_col
     own = F.struct("range", F.lit(0).alias("extra"))
     laid = found.select(
         "id", "text", F.explode(F.when(is_head, F.array(own, before)).otherwise(F.array(own))).alias("at")
-    ).select("at.range", "at.extra", "id", "text")
+    ).select(
+        # Never null, so that both uses of this table below share one shuffle.
+        F.coalesce("at.range", F.lit(0)).alias("range"), F.coalesce("at.extra", F.lit(0)).alias("extra"), "id", "text"
+    )
     order = Window.partitionBy("range").orderBy(F.col("extra") == 2, "id", "extra", "text")
     n = F.char_length("text")
     cut = F.floor(n / 4).cast("int")
