@@ -61,12 +61,11 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     whether decoding the ids gives the text back."""
     bound_batches(spark)
     ranks = bpe.default_ranks()
-    coded = docs.select("doc_id", "source", "lang", "text", bpe.encode(F.col("text"), ranks).alias("code"))
+    coded = docs.select("doc_id", "source", "lang", bpe.encode(F.col("text"), ranks).alias("code"))
     ids = F.col("code.ids")
     return coded.select(
         "doc_id", "source", "lang", (F.octet_length(ids) / 4).cast("bigint").alias("n_tokens"), ids.alias("ids"),
-        F.col("code.ends").alias("ends"),
-        (bpe.decode(ids, ranks) == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"),
+        F.col("code.ends").alias("ends"), F.col("code.decodes").alias("decodes"),
     )
 
 

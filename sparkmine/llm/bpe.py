@@ -17,7 +17,7 @@ from sparkmine.llm.columns import document_groups, utf8
 from sparkmine.llm.splitting import piece_starts
 
 #: Entries that a task keeps of pieces it has merged.
-CACHE_PIECES = 150_000
+CACHE_PIECES = 100_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -94,7 +94,7 @@ def encode_texts(encoder: Encoder, column: pa.Array) -> tuple[list[bytes], list[
     """For each text its ids, and the byte offsets at which its pieces end, both as 32-bit numbers."""
     ids: list[bytes] = []
     ends: list[bytes] = []
-    for _, data, bounds in document_groups(column, 1 << 20):
+    for _, data, bounds in document_groups(column, 1 << 18):
         texts = [data[a:b].tobytes().decode() for a, b in pairwise(bounds.tolist())]
         joined = "\0".join([*texts, ""])
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -114,17 +114,24 @@ def encode_texts(encoder: Encoder, column: pa.Array) -> tuple[list[bytes], list[
 
 
 def encode(text: Column, ranks: bytes) -> Column:
-    """``ids`` and ``ends`` of a text: token ids, and the byte offsets where its pieces end.
+    """``ids`` and ``ends`` of a text: token ids, and the byte offsets where its pieces end; and
+    ``decodes``: whether the ids give the text back.
 
-    Both are binary: little-endian unsigned 32-bit numbers. ``ranks`` is the content of a rank file.
+    Ids and ends are binary: little-endian unsigned 32-bit numbers. ``ranks`` is the content of a rank file.
     Special tokens are ordinary text. A null or empty text has no tokens.
     """
 
     def over(texts: pa.Array) -> pa.Array:
-        columns = [pa.array(x, pa.binary()) for x in encode_texts(_encoder(ranks), texts)]
-        return pa.StructArray.from_arrays(columns, ["ids", "ends"])
-
-    return F.arrow_udf(over, "ids binary, ends binary").asNondeterministic()(text)
+        encoder, (data, bounds) = _encoder(ranks), utf8(texts)
+        ids, ends = encode_texts(encoder, texts)
+        decodes = [
+            encoder.decode(np.frombuffer(own, "<u4").astype(np.int64)) == data[a:b].tobytes()
+            for own, (a, b) in zip(ids, pairwise(bounds.tolist()), strict=True)
+        ]
+        columns = [pa.array(ids, pa.binary()), pa.array(ends, pa.binary()), pa.array(decodes, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, ["ids", "ends", "decodes"])
+
+    return F.arrow_udf(over, "ids binary, ends binary, decodes boolean").asNondeterministic()(text)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
