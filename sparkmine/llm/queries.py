@@ -87,7 +87,8 @@ def cross_entropy_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).groupBy("doc_id").agg(
         (F.max("quality") == 1).alias("is_target")
     )
-    return score_documents(_documents(spark, data_dir).join(good, "doc_id", "left"))
+    # Labels grow with the documents, so they are joined by a shuffle at every size.
+    return score_documents(_documents(spark, data_dir).join(good.hint("merge"), "doc_id", "left"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
