@@ -58,6 +58,15 @@ def current_from_history(history: DataFrame) -> DataFrame:
     )
 
 
+def new_snapshots(history: DataFrame | None, feed: DataFrame) -> DataFrame:
+    """Rows of ``feed`` whose snapshot the stored history does not hold."""
+    if history is None:
+        return feed
+    known = history.select(F.col("business_id").alias("_id"), F.col("updated_at").alias("_at"))
+    same = F.col("business_id").eqNullSafe(F.col("_id")) & F.col("updated_at").eqNullSafe(F.col("_at"))
+    return feed.join(known, same, "left_anti")
+
+
 def merge_history(history: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge new feed rows into a stored history; untouched businesses are carried over."""
     if history is None:

@@ -35,13 +35,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions import itemset_text
-from sparkmine.operators.skew import hot_keys_table, salted_join
+from sparkmine.operators.skew import SMALLEST_PIECE, salted_join, split_keys
 from sparkmine.workspace import cut_lineage
 
 ITEMSET_SCHEMA = "items array<string>, size int, support bigint"
-# Baskets with more frequent items than this are split across tasks when their
-# itemset occurrences are extended (the extension grows with items squared).
-MAX_BASKET_ITEMS = 2_000
 
 
 def support_count(fraction: float, n_baskets: int) -> int:
@@ -176,7 +173,7 @@ def _mine_levels(
     n_baskets: int | None = None,
     allowed: DataFrame | None = None,
     max_size: int | None = None,
-    max_basket_items: int = MAX_BASKET_ITEMS,
+    smallest_piece: int = SMALLEST_PIECE,
 ) -> DataFrame:
     """Level-wise mining over ``pairs`` (``basket_id, item`` plus ``keys``).
 
@@ -203,7 +200,7 @@ def _mine_levels(
     results = [level.withColumn("size", F.lit(1))]
     item_ok = level.select(*keys, F.col("items")[0].alias("item"))
     items_in = cut_lineage(pairs.join(item_ok, keys + ["item"], "left_semi"))
-    hot = hot_keys_table(items_in, by, max_basket_items)
+    hot = split_keys(items_in, items_in, by, smallest_piece)
     occ = items_in.select(*by, F.array("item").alias("items"), F.col("item").alias("last"))
     k = 1
     while max_size is None or k < max_size:
@@ -229,6 +226,8 @@ def _mine_levels(
             break
         results.append(level.withColumn("size", F.lit(k)))
         occ = ext.join(level.select(*keys, "items"), keys + ["items"], "left_semi")
+        # The written extensions hold all occurrences that the next level extends.
+        hot = split_keys(ext, items_in, by, smallest_piece)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -237,9 +236,9 @@ def _mine_levels(
 
 
 def apriori(pairs: DataFrame, support: int, max_size: int | None = None,
-            max_basket_items: int = MAX_BASKET_ITEMS) -> DataFrame:
+            smallest_piece: int = SMALLEST_PIECE) -> DataFrame:
     """Every itemset in at least ``support`` baskets: ``items, size, support``."""
-    return _mine_levels(pairs, support, max_size=max_size, max_basket_items=max_basket_items)
+    return _mine_levels(pairs, support, max_size=max_size, smallest_piece=smallest_piece)
 
 
 def chunked(pairs: DataFrame, chunks: int) -> DataFrame:

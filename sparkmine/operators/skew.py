@@ -1,16 +1,16 @@
-"""Salted equi-joins for keys that hold a large share of the rows.
+"""Salted equi-joins for keys that make a large share of the joined rows.
 
 When one key (a very popular business, the basket of a bulk-rating account)
-holds a large share of one join side, every output row for that key lands in
-one task.  ``hot_keys`` finds keys with more than ``max_rows`` rows and gives
-each a salt count proportional to its size; the large side's rows for a hot
-key are spread over that many salts by a hash of their own columns, and the
-other side's rows for the key are copied once per salt.  Each hot key's join
-work is then split into tasks of about ``max_rows`` large-side rows.
+makes a large share of a join's output, all of it lands in one task.
+``split_keys`` multiplies the rows that both sides hold for each key and finds
+keys that make more than an average task's share.  Each gets as many salts as it
+has such shares; the large side's rows for it are spread over the salts by a hash
+of their own columns, and the other side's rows are copied once per salt.
 
-The hot-key table has at most ``rows / max_rows`` entries, so broadcasting it
-is bounded by construction; cold keys get salt 0 on both sides and join as
-before.  With no hot key at all the plain join is used.
+Every key found makes more than one partition's share of all joined rows, so there are
+fewer of them than shuffle partitions at any input size, and broadcasting them
+is safe.  Other keys get salt 0 on both sides and join as before.  With no such
+key at all the plain join is used.
 """
 
 from __future__ import annotations
@@ -20,41 +20,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key, on the large side of a join, above which the key is split.
-DEFAULT_MAX_ROWS_PER_KEY = 2_000_000
-# Upper bound on the number of pieces a single key is split into.
-MAX_SALTS = 512
+from sparkmine.workspace import cut_lineage
 
+# Joined rows below which a piece of a key is not worth a task of its own.
+SMALLEST_PIECE = 1_000_000
 
-def hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int,
-             max_salts: int = MAX_SALTS) -> DataFrame:
-    """``keys..., _salts`` for every key combination with more than ``max_rows`` rows."""
-    keys = list(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > max_rows).select(
-        *keys,
-        F.least(F.ceil(F.col("_n") / F.lit(max_rows)), F.lit(max_salts)).cast("int")
-        .alias("_salts"),
-    )
 
+def split_keys(large: DataFrame, small: DataFrame, keys: Sequence[str],
+               smallest_piece: int = SMALLEST_PIECE) -> DataFrame | None:
+    """``keys..., _salts`` for every key to split when ``large`` joins ``small``, or None."""
+    keys = list(keys)
 
-def hot_keys_table(df: DataFrame, keys: Sequence[str], max_rows: int,
-                   max_salts: int = MAX_SALTS) -> DataFrame | None:
-    """``hot_keys`` written to the shared folder, or None when no key is hot."""
-    from sparkmine.workspace import cut_lineage
+    def count(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias(name))
 
-    hot = cut_lineage(hot_keys(df, keys, max_rows, max_salts))
-    return None if hot.isEmpty() else hot
+    made = cut_lineage(
+        count(large, "_l").join(count(small, "_s"), keys)
+        .select(*keys, (F.col("_l") * F.col("_s")).alias("_made")))
+    total, most = made.agg(F.sum("_made"), F.max("_made")).first()
+    partitions = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = max((total or 0.0) / partitions, float(smallest_piece))
+    if most is None or most <= piece:
+        return None
+    return made.where(F.col("_made") > piece).select(
+        *keys, F.ceil(F.col("_made") / F.lit(piece)).cast("int").alias("_salts"))
 
 
 def salted_join(large: DataFrame, small: DataFrame, keys: Sequence[str],
                 hot: DataFrame | None, how: str = "inner") -> DataFrame:
-    """``large`` joined with ``small`` on ``keys``, hot keys split across salts.
+    """``large`` joined with ``small`` on ``keys``, the keys in ``hot`` split across salts.
 
-    ``hot`` comes from ``hot_keys`` over ``large`` and is broadcast (its size is
-    bounded by rows / max_rows); None means no key is hot.  Supported joins: ``inner`` and ``left_semi``
-    (both keep one output row per matching pair, so salting does not change
-    the result).
+    ``hot`` comes from ``split_keys``; None means that no key is split.  Supported joins:
+    ``inner`` and ``left_semi`` (both keep one output row per matching pair, so salting
+    does not change the result).
     """
     keys = list(keys)
     if how not in ("inner", "left_semi"):

@@ -10,6 +10,7 @@ from sparkmine.operators import ratings
 from sparkmine.plans.common import job_dir, write_and_reload
 from sparkmine.sources import tables
 from sparkmine.sources.versioned import VersionedTable
+from sparkmine.workspace import stored_dir
 
 
 def clean_train(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,39 +79,28 @@ def business_rater_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ratings.business_profiles(current_train_ratings(spark, sf_dir))
 
 
-# Number of merges the whole-table run is split into; each merge applies a run of
-# consecutive ingestion days and logs every one of them.
-MERGE_ROUNDS = 6
+def apply_ingestion_days(spark: SparkSession, lines: DataFrame, table: VersionedTable) -> DataFrame | None:
+    """Merge the UTC days of ``ingested_at`` that ``table`` has not had yet, and log each.
 
-
-def apply_ingestion_days(
-    spark: SparkSession, lines: DataFrame, table: VersionedTable, rounds: int = MERGE_ROUNDS
-) -> DataFrame:
-    """Merge clean lines into ``table`` day by day of ``ingested_at``, oldest first.
-
-    Days already in the table's log are skipped, so rerunning after a stop
-    applies nothing twice.  Only the list of distinct days (one row per
-    calendar day) is brought to the driver.
+    The winner of a pair does not depend on the order of lines, so all pending days go
+    into one merge.  Rerunning after a stop applies no day twice.  Only the list of distinct
+    days (one row per calendar day) is brought to the driver.  None if no line was ever applied.
     """
-    dated = lines.where(F.col("ingested_at").isNotNull()).withColumn(
-        "_day", F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int"))
-    )
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int"))
+    dated = lines.where(F.col("ingested_at").isNotNull()).withColumn("_day", day.cast("string"))
     done = table.applied_batches()
-    days = [r[0] for r in dated.select("_day").distinct().orderBy("_day").collect()]
-    pending = [d for d in days if d.isoformat() not in done]
+    days = {r[0] for r in dated.select("_day").distinct().collect()}
+    pending = sorted(days - done)
     if pending:
-        size = max(1, -(-len(pending) // rounds))
-        for start in range(0, len(pending), size):
-            chunk = pending[start:start + size]
-            batch = dated.where(F.col("_day").isin(chunk)).drop("_day")
-            merged = ratings.merge_current(table.read(), batch)
-            table.commit(merged, [d.isoformat() for d in chunk])
+        logged = spark.createDataFrame([(d,) for d in sorted(done)], "_day string")
+        batch = dated.join(F.broadcast(logged), "_day", "left_anti").drop("_day")
+        table.commit(ratings.merge_current(table.read(), batch), pending)
     return table.read()
 
 
 def ratings_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert training lines, batched by ingestion day, into a current-rating table."""
-    table = VersionedTable(spark, f"{job_dir(spark, 'ratings_incremental_merge')}/current")
+    """Upsert training lines, batched by ingestion day, into the stored current-rating table."""
+    table = VersionedTable(spark, f"{stored_dir(spark, 'ratings_incremental_merge', sf_dir)}/current")
     result = apply_ingestion_days(spark, clean_train(spark, sf_dir), table)
     if result is None:
         return spark.createDataFrame(
@@ -119,20 +109,44 @@ def ratings_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result
 
 
+def update_history(table: VersionedTable, feed: DataFrame) -> DataFrame:
+    """Merge the snapshots of ``feed`` that the stored history lacks into it."""
+    stored = table.read()
+    new = biz.new_snapshots(stored, feed)
+    if stored is None or not new.isEmpty():
+        table.commit(biz.merge_history(stored, new), [f"merge {table.latest_version() + 1}"])
+    return table.read()
+
+
+def update_current(current: VersionedTable, history: VersionedTable, feed: DataFrame) -> DataFrame:
+    """Upsert the businesses with snapshots that the stored history lacks into the current table.
+
+    The history is stored last: after a stop in between, a rerun finds the same new
+    snapshots and upserts the same rows again.
+    """
+    stored = history.read()
+    new = biz.new_snapshots(stored, feed)
+    if stored is None:
+        current.commit(biz.current_snapshot(feed), ["merge 1"])
+        update_history(history, feed)
+    elif not new.isEmpty():
+        merged = biz.merge_history(stored, new)
+        current.commit(biz.upsert_current(current.read(), merged, new), [f"merge {current.latest_version() + 1}"])
+        update_history(history, feed)
+    return current.read()
+
+
 def business_current_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per business, upserted into the stored current table."""
-    out = job_dir(spark, "business_current_snapshot")
-    feed = tables.businesses(spark, sf_dir)
-    history = biz.merge_history(None, feed)
-    current = biz.upsert_current(None, history, feed)
-    return write_and_reload(current, f"{out}/current")
+    out = stored_dir(spark, "business_current_snapshot", sf_dir)
+    return update_current(VersionedTable(spark, f"{out}/current"), VersionedTable(spark, f"{out}/history"),
+                          tables.businesses(spark, sf_dir))
 
 
 def business_snapshot_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validity-interval history of the business feed, merged into the stored history."""
-    out = job_dir(spark, "business_snapshot_history")
-    return write_and_reload(biz.merge_history(None, tables.businesses(spark, sf_dir)),
-                            f"{out}/history")
+    out = stored_dir(spark, "business_snapshot_history", sf_dir)
+    return update_history(VersionedTable(spark, f"{out}/history"), tables.businesses(spark, sf_dir))
 
 
 def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 Everything lands in the shared folder named by ``spark.checkpoint.dir`` (or by
 ``spark.sparkmine.workDir`` when a deployment wants a separate place), so that
 written tables survive the loss of any executor and are visible to all of them.
-Each run takes its own fresh sub-folder; nothing is ever deleted.
+Each run takes its own fresh sub-folder, except for tables that later runs update; nothing is
+ever deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/sparkmine/{job}/{uuid.uuid4().hex}"
 
 
+def stored_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of the tables that ``job`` keeps up to date from ``source``, the same for every run."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/sparkmine/stored/{job}/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
     sc = spark.sparkContext

@@ -80,15 +80,30 @@ def test_merge_is_independent_of_batching(spark):
     assert whole == stepped == {("u", "b"): (5.0, "c"), ("v", "b"): (1.0, "e")}
 
 
-def test_rerun_applies_no_batch_twice(spark, data_root, tmp_out):
-    d = f"{data_root}/sf0.001"
-    lines = jobs.clean_train(spark, d)
+def test_rerun_applies_no_day_twice(spark, data_root, tmp_out):
+    lines = jobs.clean_train(spark, f"{data_root}/sf0.001")
     table = VersionedTable(spark, f"{tmp_out}/current")
-    first = jobs.apply_ingestion_days(spark, lines, table, rounds=3)
+    jobs.apply_ingestion_days(spark, lines.where("ingested_at < '2021-01-01'"), table)
+    early = table.applied_batches()
+    whole = jobs.apply_ingestion_days(spark, lines, table)
+    log = [r.batch for r in spark.read.parquet(table.log_path).collect()]
+    assert early < set(log) and len(log) == len(set(log))
     n_versions = table.latest_version()
-    again = jobs.apply_ingestion_days(spark, lines, table, rounds=3)
+    again = jobs.apply_ingestion_days(spark, lines, table)
     assert table.latest_version() == n_versions
-    assert sorted(first.collect()) == sorted(again.collect())
+    once = ratings.merge_current(None, lines.where("ingested_at IS NOT NULL"))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
+
+
+def test_snapshots_are_merged_into_stored_tables(spark, data_root, tmp_out):
+    feed = jobs.tables.businesses(spark, f"{data_root}/odd")
+    first = feed.where(F.hash("business_id", "updated_at") % 2 == 0)
+    current, history = (VersionedTable(spark, f"{tmp_out}/{name}") for name in ("now", "all"))
+    for part in (first, feed, feed):
+        rows = jobs.update_current(current, history, part)
+    assert current.latest_version() == history.latest_version() == 2
+    assert sorted(map(str, rows.collect())) == sorted(map(str, biz.current_snapshot(feed).collect()))
+    assert sorted(map(str, history.read().collect())) == sorted(map(str, biz.snapshot_history(feed).collect()))
 
 
 def test_profiles_agree_with_stats(spark, data_root):

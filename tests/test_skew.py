@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ from tests.test_cf import CASES, TRAIN
 def test_salted_join_equals_plain_join(spark):
     large = spark.range(0, 500).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
     small = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c")], "k long, s string")
-    hot = skew.hot_keys_table(large, ["k"], 20)
-    assert {r.k: r._salts for r in hot.collect()} == {0: 9, 1: 9, 2: 9}
-    assert skew.hot_keys_table(large, ["k"], 1000) is None
+    # 167 rows for key 0, 2 x 167 for key 1 and none for key 2, over the session's partitions.
+    share = 501 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = skew.split_keys(large, small, ["k"], 1)
+    assert {r.k: r._salts for r in hot.collect()} == {
+        k: math.ceil(n / share) for k, n in {0: 167, 1: 334}.items() if n > share}
+    assert skew.split_keys(large, small, ["k"]) is None
     salted = sorted(tuple(r) for r in skew.salted_join(large, small, ["k"], hot).collect())
     plain = sorted(tuple(r) for r in large.join(small, "k").collect())
     assert salted == plain
@@ -29,7 +34,7 @@ def test_cf_with_every_business_hot(spark):
     reqs = spark.createDataFrame([(u, i) for u, i, _, _ in CASES],
                                  "user_id string, business_id string")
     salted = {(r.user_id, r.business_id): r.prediction
-              for r in neighbors.predict_user_based(train, reqs, max_rows_per_key=1).collect()}
+              for r in neighbors.predict_user_based(train, reqs, smallest_piece=1).collect()}
     for u, i, _, want in CASES:
         assert salted[(u, i)] == pytest.approx(want, abs=1e-6)
 
@@ -39,5 +44,5 @@ def test_itemsets_with_every_basket_hot(spark):
     pairs = itemsets.basket_pairs(spark.createDataFrame(rows, "basket_id bigint, item string"))
     plain = {tuple(r["items"]): r["support"] for r in itemsets.apriori(pairs, 5).collect()}
     salted = {tuple(r["items"]): r["support"]
-              for r in itemsets.apriori(pairs, 5, max_basket_items=1).collect()}
+              for r in itemsets.apriori(pairs, 5, smallest_piece=1).collect()}
     assert plain == salted and len(plain) > 7
