@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from sparkmine.workspace import cut_lineage
 
-# Joined rows below which a piece of a key is not worth a task of its own.
-SMALLEST_PIECE = 1_000_000
+# Joined rows, a few seconds' work, below which a piece of a key is not worth a task of its own.
+SMALLEST_PIECE = 10_000_000
 
 
 def split_keys(large: DataFrame, small: DataFrame, keys: Sequence[str],
