@@ -53,6 +53,11 @@ def survey_salary_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stats
 
 
+def survey_salary_stats_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The salary statistics, computed by SQL over a global temporary view of the answers."""
+    return survey.salary_stats_sql(_survey(spark, sf_dir))
+
+
 def survey_stats_report_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The salary statistics rendered as the lines of the headerless CSV report."""
     stats = survey.salary_stats(survey.annual_salaries(_survey(spark, sf_dir)))

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What an empty field without quotes reads as, and from there NULL; a quoted one stays an empty text.
+NO_VALUE = "\0"
+
 
 def read_csv_strings(
     spark: SparkSession, path: str, columns: Sequence[str], header: bool = True
@@ -24,6 +27,7 @@ def read_csv_strings(
         spark.read.option("header", header)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NO_VALUE)
         .option("mode", "PERMISSIVE")
         .schema(schema)
         .csv(path)
@@ -76,7 +80,7 @@ def read_survey_csv(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """
     columns = columns or {"Country": "country", "Salary": "salary", "SalaryType": "salary_type"}
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("inferSchema", False).csv(path))
+           .option("nullValue", NO_VALUE).option("inferSchema", False).csv(path))
     return raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in columns.items()])
 
 

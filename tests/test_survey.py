@@ -182,3 +182,11 @@ def test_pairs_and_ratings_csv(spark, tmp_out):
         f.write("user_id,business_id,stars\nu,b,4\nuser_id,business_id,stars\n")
     rows = files.read_ratings_csv(spark, rated).collect()
     assert [tuple(r) for r in rows] == [("u", "b", "4"), ("user_id", "business_id", "stars")]
+
+
+def test_quoted_empty_fields_stay_texts(spark, tmp_out):
+    path = os.path.join(tmp_out, "blanks.csv")
+    with open(path, "w") as f:
+        f.write('user_id,business_id,stars\n"",b,\n" u",,""\n')
+    rows = files.read_ratings_csv(spark, path).collect()
+    assert [tuple(r) for r in rows] == [("", "b", None), (" u", None, "")]
