@@ -85,7 +85,7 @@ class Encoder(dict):
 
 
 @cache
-def _encoder(ranks: bytes) -> Encoder:
+def shared_encoder(ranks: bytes) -> Encoder:
     """One encoder for each vocabulary in a Python worker, which keeps it between tasks."""
     return Encoder(ranks)
 
@@ -122,7 +122,7 @@ def encode(text: Column, ranks: bytes) -> Column:
     """
 
     def over(texts: pa.Array) -> pa.Array:
-        encoder, (data, bounds) = _encoder(ranks), utf8(texts)
+        encoder, (data, bounds) = shared_encoder(ranks), utf8(texts)
         ids, ends = encode_texts(encoder, texts)
         decodes = [
             encoder.decode(np.frombuffer(own, "<u4").astype(np.int64)) == data[a:b].tobytes()
@@ -138,7 +138,7 @@ def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that token ids stand for, from the form that ``encode`` returns."""
 
     def over(column: pa.Array) -> pa.Array:
-        encoder, (data, bounds) = _encoder(ranks), utf8(column)
+        encoder, (data, bounds) = shared_encoder(ranks), utf8(column)
         return pa.array(
             [encoder.decode(data[a:b].view("<u4").astype(np.int64)) for a, b in pairwise(bounds.tolist())],
             pa.binary(),

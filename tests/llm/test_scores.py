@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from sparkmine.llm import bpe
 from sparkmine.llm.language_models import score_documents
 from sparkmine.llm.toxicity import fit_severity, is_toxic
 
@@ -49,7 +51,26 @@ def test_target_like_texts_score_lower(spark):
     rows += [(400, None, True), (401, "ab", None)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, is_target boolean").repartition(3)
     scores = {r.doc_id: (r.n_tokens, r.loss_difference) for r in score_documents(df).collect()}
-    assert len(scores) == len(rows) and scores[400] == (0, 0) and scores[401] == (0, 0) and scores[0][0] == 198
+    tokens, _ = bpe.encode_texts(bpe.Encoder(bpe.default_ranks()), pa.array([rows[0][1]]))
+    assert len(scores) == len(rows) and scores[400] == (0, 0) and scores[401] == (0, 0) and scores[0][0] == len(tokens[0]) // 4 - 1
     ranked = sorted(range(200, 400), key=lambda k: scores[k][1])
     assert sum(k % 2 == 0 for k in ranked[:100]) >= 95
     assert score_documents(df.limit(0)).count() == 0
+
+
+def test_word_order_counts(spark):
+    """Both kinds of text hold the same words as often, with the same letters where words meet."""
+    rng = random.Random(10)
+    words = ["the", "time", "take", "three", "true", "type", "table", "these"]
+    rows = []
+    for k in range(200):
+        order = [rng.randrange(8)]
+        while len(order) < 80:
+            order.append((order[-1] + rng.choice([1, 2])) % 8)
+        if k % 2:
+            rng.shuffle(order)
+        rows.append((k, " ".join(words[j] for j in order), k % 2 == 0 if k < 100 else None))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, is_target boolean").repartition(3)
+    scores = {r.doc_id: r.loss_difference for r in score_documents(df).collect()}
+    ranked = sorted(range(100, 200), key=scores.get)
+    assert sum(k % 2 == 0 for k in ranked[:50]) >= 48
