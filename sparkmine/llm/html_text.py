@@ -1,8 +1,8 @@
 """Main text of web pages, by the container that most pages of a host agree on.
 
 Each page scores its containers by the running text in them. The scores are added up for each host and
-generalised path (tags and classes from the root, digits left out). Then every page gives the text of its
-containers on the host's winning path.
+generalised path (tags and classes from the root, digits left out). Then every page gives the text of the
+article around its containers on the host's winning path.
 """
 
 from __future__ import annotations
@@ -54,6 +54,14 @@ _CLOSES = {
 _LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table tbody thead tr td th".split())
 
 
+_PAGE = frozenset(("html", "body"))
+#: Elements of running text and headings.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote figure figcaption".split())
+
+#: The generalised path to a block of text, its text, and how much of it is in links.
+Block = tuple[tuple[str, ...], str, int]
+
+
 def _value(found: re.Match) -> str:
     return found[1] or found[2] or found[3] or ""
 
@@ -69,7 +77,7 @@ def _is_aside(tag: str, attributes: str, within_article: bool) -> bool:
     return bool(marks & _MARKS) or ("header" in marks and not within_article)
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+def blocks(html: str) -> Iterator[Block]:
     """Blocks of text in page order: the generalised path to each, its text, and how much is in links."""
     stack: list[tuple[str, str, bool]] = []  # tag, generalised tag and class, whether it is left out
     parts: list[str] = []
@@ -123,11 +131,11 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from close()
 
 
-def container_scores(html: str) -> dict[str, float]:
+def container_scores(found: list[Block]) -> dict[str, float]:
     """Running text under each container's path, less for each level between."""
     scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in blocks(html):
-        weight = float(max(0, len(text) - 2 * linked))
+    for path, text, linked in found:
+        weight = _running(text, linked)
         depth = len(path)
         while depth and path[depth - 1].split(".")[0] in _LEAVES:
             depth -= 1
@@ -138,23 +146,49 @@ def container_scores(html: str) -> dict[str, float]:
     return scores
 
 
+def _running(text: str, linked: int) -> float:
+    return float(max(0, len(text) - 2 * linked))
+
+
 def _best(scores: dict[str, float]) -> str | None:
     return min(scores, key=lambda path: (-scores[path], path), default=None)
 
 
+def _widened(found: list[Block], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The article or main element around ``path``, or the outermost container that adds only
+    headings and running text to it. The page's body adds them only as paragraphs and headings."""
+    for kind in ("article", "main"):
+        for depth in range(len(path), 0, -1):
+            if path[depth - 1].split(".")[0] == kind:
+                return path[:depth]
+    while len(path) > 1:
+        outer = path[:-1]
+        more = [b for b in found if b[0][: len(outer)] == outer and b[0][: len(path)] != path]
+        is_page = outer[-1].split(".")[0] in _PAGE
+        if any(2 * linked >= len(text) or (is_page and own[-1].split(".")[0] not in _PROSE) for own, text, linked in more):
+            break
+        path = outer
+    return path
+
+
 def main_text(html: str, path: str | None) -> str:
-    """Text under ``path``, or under the page's own best container if it has none there."""
+    """Text of the article around ``path``, or around the page's own best container if that holds
+    more than twice as much running text. A host whose layouts share only the page's body has no
+    say in it."""
     found = list(blocks(html))
-    for chosen in (path, None):
+    best, most = found, -1.0
+    own = _best(container_scores(found))
+    if path and own and path.split(">")[-1].split(".")[0] in _PAGE:
+        path = own
+    for chosen in (path, own):
         if chosen is None:
-            chosen = _best(container_scores(html))
-        if chosen is None:
-            return " ".join(text for _, text, _ in found)
-        names = tuple(chosen.split(">"))
-        inside = [text for own, text, _ in found if own[: len(names)] == names]
-        if inside:
-            return " ".join(inside)
-    return ""
+            continue
+        names = _widened(found, tuple(chosen.split(">")))
+        inside = [b for b in found if b[0][: len(names)] == names]
+        size = sum(_running(text, linked) for _, text, linked in inside)
+        if inside and (most < 0 or size > 2 * most):
+            best, most = inside, size
+    return " ".join(text for _, text, _ in best)
 
 
 def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -172,7 +206,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
         for batch in batches:
             scores: dict[tuple[str, str], float] = defaultdict(float)
             for own, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                for path, score in container_scores(html or "").items():
+                for path, score in container_scores(list(blocks(html or ""))).items():
                     scores[own, path] += score
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in scores], pa.string()), pa.array([k[1] for k in scores], pa.string()), pa.array(scores.values(), pa.float64())],

@@ -27,3 +27,19 @@ def test_layouts_and_odd_pages(spark):
     assert texts[7] == "" and texts[8] == "" and texts[10] == "bare words"
     assert found.count() == len(rows)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_parts_beside_the_largest_container_stay(spark):
+    body = "<div class='body'>" + "<p>Many words of the story.</p>" * 100 + "</div>"
+    story = " ".join(["Many words of the story."] * 100)
+    menu = "<div><a href='/'>Home</a> <a href='/b'>Other</a></div>"
+    rare = "<article><div class='body'><p>Note.</p></div></article><section><p>" + "A rarer layout. " * 50 + "</p></section>"
+    rows = [
+        (0, "http://a.example/0", f"<body>{menu}<article><h1>Head</h1><p>Standfirst.</p>{body}<div><p>End.</p></div></article></body>"),
+        (1, "http://b.example/1", f"<body>{menu}<div class='post'><h1>Head</h1>{body}<p>End.</p></div></body>"),
+        (2, "http://a.example/2", f"<body>{menu}{rare}</body>"),
+    ]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert texts[0] == f"Head Standfirst. {story} End." and texts[1] == f"Head {story} End."
+    assert texts[2].count("A rarer layout.") == 50
