@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -46,6 +47,10 @@ _MARKS = frozenset(
     " popup promo promotion recommended related replies reply respond search share sharing sidebar signup skip social"
     " sponsor sponsored subscribe toolbar topbar widget".split()
 )
+#: Those whose text can be longer than the article's.
+_OWN_TEXT = frozenset("comment comments consent cookie cookies disqus related recommended replies reply respond".split())
+#: Parts of class names that tell how a page is laid out, not what an element holds.
+_LAYOUT = re.compile(r"(?<![a-z])(?:with|without|has|no|elementor)[-_]+[a-z]+")
 #: Elements that end an open one of the same kind.
 _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -54,6 +59,8 @@ _CLOSES = {
 _LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table tbody thead tr td th".split())
 
 
+#: Between the steps of a path; names hold no white space but blanks.
+_STEP = "\n"
 _PAGE = frozenset(("html", "body"))
 #: Elements of running text and headings.
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote figure figcaption".split())
@@ -66,20 +73,63 @@ def _value(found: re.Match) -> str:
     return found[1] or found[2] or found[3] or ""
 
 
-def _is_aside(tag: str, attributes: str, within_article: bool) -> bool:
-    if tag in _ASIDE:
-        return True
-    if tag == "header" and not within_article:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    marks = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", _value(m)).lower())}
-    return bool(marks & _MARKS) or ("header" in marks and not within_article)
+def _is_aside(tag: str, within_article: bool) -> bool:
+    return tag in _ASIDE or (tag == "header" and not within_article)
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """Blocks of text in page order: the generalised path to each, its text, and how much is in links."""
-    stack: list[tuple[str, str, bool]] = []  # tag, generalised tag and class, whether it is left out
+def _marks(tag: str, attributes: str, within_article: bool) -> set[str]:
+    """Words in an element's class, id and role that mark it as something beside the article."""
+    if not attributes or tag in ("html", "body", "main"):
+        return set()
+    names = (re.sub(r"([a-z])([A-Z])", r"\1 \2", _value(m)).lower() for m in _NAMES.finditer(attributes))
+    words = {w for name in names for w in re.split(r"[^a-z]+", _LAYOUT.sub(" ", name))}
+    return words & _MARKS | (words & {"header"} if not within_article else set())
+
+
+@dataclass
+class _Marked:
+    """A marked container: the one around it, whether its text can be longer than the article's,
+    whether it holds an article or main element, and how much running text."""
+
+    around: _Marked | None
+    own_text: bool
+    has_article: bool = False
+    size: float = 0.0
+
+    def chain(self) -> Iterator[_Marked]:
+        at: _Marked | None = self
+        while at:
+            yield at
+            at = at.around
+
+
+def blocks(html: str) -> list[Block]:
+    """Blocks of text in page order: the generalised path to each, its text, and how much is in links.
+
+    A marked container is left out, unless it holds most of the page's running text or the page's only
+    articles; comments, notices and lists of other articles are not counted as either.
+    """
+    found = list(_all_blocks(html))
+    total = 0.0
+    for (_, text, linked), marked, _ in found:
+        chain = list(marked.chain()) if marked else []
+        if not any(m.own_text for m in chain):
+            size = _running(text, linked)
+            total += size
+            for m in chain:
+                m.size += size
+    free = any(in_article and not marked for _, marked, in_article in found)
+    return [
+        block for block, marked, _ in found
+        if not marked or all(not m.own_text and (2 * m.size > total or (m.has_article and not free)) for m in marked.chain())
+    ]
+
+
+def _all_blocks(html: str) -> Iterator[tuple[Block, _Marked | None, bool]]:
+    """All blocks but those that never are an article's, with the innermost marked container around
+    each, and whether it is in an article or main element."""
+    # Tag, generalised tag and class, whether it is left out, and the marked container it is in.
+    stack: list[tuple[str, str, bool, _Marked | None]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -89,7 +139,8 @@ def blocks(html: str) -> Iterator[Block]:
         parts.clear()
         length, linked = linked, 0
         if text:
-            yield tuple(name for _, name, _ in stack), text, length
+            path = tuple(name for _, name, _, _ in stack)
+            yield (path, text, length), stack[-1][3] if stack else None, any(t in ("article", "main") for t, _, _, _ in stack)
 
     for found in _TAG.finditer(html):
         piece = html[at : found.start()]
@@ -105,7 +156,7 @@ def blocks(html: str) -> Iterator[Block]:
                 in_link = not found[2]
             # An inline element that is left out is kept apart, with those of its kind within it.
             within = bool(stack) and stack[-1][0] == f"{tag}*"
-            if tag in _VOID or not (within or (not found[2] and _is_aside(tag, found[4], True))):
+            if tag in _VOID or not (within or (not found[2] and _marks(tag, found[4], True))):
                 continue
             tag = f"{tag}*"
         yield from close()
@@ -121,11 +172,18 @@ def blocks(html: str) -> Iterator[Block]:
         while stack and (stack[-1][0] == "p" or stack[-1][0] in closes):
             stack.pop()
         left_out = bool(stack and stack[-1][2])
-        within = any(t in ("article", "main") for t, _, _ in stack)
+        within = any(t in ("article", "main") for t, _, _, _ in stack)
+        marked = stack[-1][3] if stack else None
         if not left_out:
-            left_out = tag.endswith("*") or _is_aside(tag, found[4], within)
+            left_out = tag.endswith("*") or _is_aside(tag, within)
+            marks = set() if left_out else _marks(tag, found[4], within)
+            if tag in ("article", "main"):
+                for m in marked.chain() if marked and not marks & _OWN_TEXT else ():
+                    m.has_article = True
+            elif marks:
+                marked = _Marked(marked, bool(marks & _OWN_TEXT))
         name = re.sub(r"\d+", "", ".".join([tag, *(_value(m) for m in _CLASS.finditer(found[4]))]).lower())
-        stack.append((tag, " ".join(name.split()), left_out))
+        stack.append((tag, " ".join(name.split()), left_out, marked))
     if not (stack and stack[-1][2]):
         parts.append(html[at:])
     yield from close()
@@ -140,7 +198,7 @@ def container_scores(found: list[Block]) -> dict[str, float]:
         while depth and path[depth - 1].split(".")[0] in _LEAVES:
             depth -= 1
         while depth and weight:
-            scores[">".join(path[:depth])] += weight
+            scores[_STEP.join(path[:depth])] += weight
             weight *= PASSED_ON
             depth -= 1
     return scores
@@ -175,15 +233,15 @@ def main_text(html: str, path: str | None) -> str:
     """Text of the article around ``path``, or around the page's own best container if that holds
     more than twice as much running text. A host whose layouts share only the page's body has no
     say in it."""
-    found = list(blocks(html))
+    found = blocks(html)
     best, most = found, -1.0
     own = _best(container_scores(found))
-    if path and own and path.split(">")[-1].split(".")[0] in _PAGE:
+    if path and own and path.split(_STEP)[-1].split(".")[0] in _PAGE:
         path = own
     for chosen in (path, own):
         if chosen is None:
             continue
-        names = _widened(found, tuple(chosen.split(">")))
+        names = _widened(found, tuple(chosen.split(_STEP)))
         inside = [b for b in found if b[0][: len(names)] == names]
         size = sum(_running(text, linked) for _, text, linked in inside)
         if inside and (most < 0 or size > 2 * most):
@@ -206,7 +264,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
         for batch in batches:
             scores: dict[tuple[str, str], float] = defaultdict(float)
             for own, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                for path, score in container_scores(list(blocks(html or ""))).items():
+                for path, score in container_scores(blocks(html or "")).items():
                     scores[own, path] += score
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in scores], pa.string()), pa.array([k[1] for k in scores], pa.string()), pa.array(scores.values(), pa.float64())],

@@ -43,3 +43,17 @@ def test_parts_beside_the_largest_container_stay(spark):
     texts = {r.page_id: r.text for r in found.collect()}
     assert texts[0] == f"Head Standfirst. {story} End." and texts[1] == f"Head {story} End."
     assert texts[2].count("A rarer layout.") == 50
+
+
+def test_wrappers_named_like_menus_or_with_odd_classes(spark):
+    story = "<h1>Head</h1><p>" + "Words of the story. " * 9 + "</p>"
+    comments = "<div id='comments'><article class='comment-body'><p>" + "I disagree. " * 90 + "</p></article></div>"
+    pages = [
+        f"<div class='container with-sidebar'><article>{story}</article><div class='sidebar'><p>Other.</p></div></div>",
+        f"<div class='no-sidebar'>{story}</div>", f"<div class='elementor-widget-container'>{story}</div>",
+        f"<div class='widget'>{story}{comments}</div>", f"<div class='[&>p]:mt-4'>{story}</div>",
+        f"<div class='search-page'><main>{story}</main></div><div class='related'><article><p>Other.</p></article></div>",
+    ]
+    rows = [(k, f"http://{k}.example/", f"<body>{page}</body>") for k, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r.text for r in found.collect()} == {"Head " + " ".join(["Words of the story."] * 9)}
