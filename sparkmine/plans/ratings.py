@@ -80,20 +80,23 @@ def business_rater_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def apply_ingestion_days(spark: SparkSession, lines: DataFrame, table: VersionedTable) -> DataFrame | None:
-    """Merge the UTC days of ``ingested_at`` that ``table`` has not had yet, and log each.
+    """Merge the UTC days of ``ingested_at`` whose lines ``table`` has not had yet, and log each.
 
-    The winner of a pair does not depend on the order of lines, so all pending days go
-    into one merge.  Rerunning after a stop applies no day twice.  Only the list of distinct
-    days (one row per calendar day) is brought to the driver.  None if no line was ever applied.
+    A day is logged with the number and hash of its lines, so that one with later lines is merged
+    again.  The winner of a pair does not depend on the order of lines or on repeats, so all
+    pending days go into one merge.  Ratings whose lines are gone stay in the table.  Only the
+    list of distinct days (one row per calendar day) is brought to the driver.  None if no line
+    was ever applied.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int"))
     dated = lines.where(F.col("ingested_at").isNotNull()).withColumn("_day", day.cast("string"))
+    content = F.sum(F.xxhash64(*lines.columns) % (1 << 31))
     done = table.applied_batches()
-    days = {r[0] for r in dated.select("_day").distinct().collect()}
-    pending = sorted(days - done)
+    found = {f"{r[0]} {r[1]} {r[2]}": r[0] for r in dated.groupBy("_day").agg(F.count("*"), content).collect()}
+    pending = sorted(found.keys() - done)
     if pending:
-        logged = spark.createDataFrame([(d,) for d in sorted(done)], "_day string")
-        batch = dated.join(F.broadcast(logged), "_day", "left_anti").drop("_day")
+        days = spark.createDataFrame([(found[key],) for key in pending], "_day string")
+        batch = dated.join(F.broadcast(days), "_day", "left_semi").drop("_day")
         table.commit(ratings.merge_current(table.read(), batch), pending)
     return table.read()
 

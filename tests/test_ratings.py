@@ -95,6 +95,19 @@ def test_rerun_applies_no_day_twice(spark, data_root, tmp_out):
     assert sorted(map(str, whole.collect())) == sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
 
 
+def test_later_lines_of_a_merged_day_are_applied(spark, tmp_out):
+    rows = [("a", "u", "b", "2", "2020-01-05", "2020-01-05"), ("b", "u", "b", "4", "2020-01-06", "2020-01-05"),
+            ("c", "v", "b", "1", "2020-01-05", "2020-01-05")]
+    lines = ratings.clean_lines(spark.createDataFrame(
+        [(a, b, c, d, _ts(e), _ts(f)) for a, b, c, d, e, f in rows], LINES))
+    table = VersionedTable(spark, f"{tmp_out}/later")
+    jobs.apply_ingestion_days(spark, lines.where("review_id = 'a'"), table)
+    found = {(r.user_id, r.stars) for r in jobs.apply_ingestion_days(spark, lines, table).collect()}
+    assert found == {("u", 4.0), ("v", 1.0)}
+    other = jobs.apply_ingestion_days(spark, lines.withColumn("user_id", F.concat("user_id", F.lit("2"))), table)
+    assert {r.user_id for r in other.collect()} == {"u", "v", "u2", "v2"}
+
+
 def test_snapshots_are_merged_into_stored_tables(spark, data_root, tmp_out):
     feed = jobs.tables.businesses(spark, f"{data_root}/odd")
     first = feed.where(F.hash("business_id", "updated_at") % 2 == 0)
