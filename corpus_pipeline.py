@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm import bpe
-from sparkmine.llm.columns import bound_batches, row_key
+from sparkmine.llm.columns import bound_batches, own_ids, row_key
 from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.queries import rotating_weights
 from sparkmine.llm.simhash import near_copies
@@ -27,10 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that SimHash links; copied rows stay once."""
-    groups = near_copies(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(row_key("doc_id").alias("id")).distinct()
-    return docs.withColumn("id", row_key("doc_id")).join(first, "id").dropDuplicates(["id"]).select(docs.columns)
+    """The document with the smallest id of each group that SimHash links. Rows that share an id, or
+    have none, go only if their texts are near copies."""
+    rows = own_ids(docs, "doc_id", "text")
+    groups = near_copies(rows.select("id", "row.text"), "id")
+    first = groups.filter(F.col("id").eqNullSafe(F.col("component_id"))).select(row_key("id").alias("id"))
+    return rows.join(first, "id").select("row.*")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,13 +49,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them; one that is cut counts if half of it is taken."""
-    shares = mix_sources(docs, rotating_weights)
-    copies = shares.groupBy(row_key("doc_id").alias("id")).agg(
-        F.max(F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0)).cast("int").alias("copies")
-    )
-    taken = cut_lineage(copies.filter("copies > 0"))
-    repeated = docs.withColumn("id", row_key("doc_id")).join(taken, "id")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = own_ids(docs, "doc_id", "text")
+    shares = mix_sources(rows.select("id", "row.text", "row.source"), rotating_weights, "id")
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    taken = cut_lineage(shares.select("id", copies.alias("copies")).filter("copies > 0"))
+    repeated = rows.join(taken, "id")
+    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.workspace import cut_lineage
+
 #: Whole documents are worked on in groups of about this many bytes, so the numpy
 #: arrays of a task stay small whatever the size of an Arrow batch.
 GROUP_BYTES = 4 << 20
@@ -58,6 +60,20 @@ def row_key(column: str) -> Column:
     return F.coalesce(F.col(column).cast("bigint"), F.lit(NO_ID))
 
 
+def own_ids(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each document as ``row``, with an ``id`` that no other row has and that sorts like its own.
+
+    Rows are numbered, and written, only if they share an id or several have none; those follow one
+    another in an order set by their texts.
+    """
+    rows = documents.select(row_key(id_column).alias("id"), F.struct("*").alias("row"))
+    if rows.groupBy("id").count().filter("count > 1").isEmpty():
+        return rows
+    # The random number spreads copies over the ranges of the sort.
+    ordered = rows.orderBy("id", F.xxhash64(F.col("row").getField(text_column)), F.rand(0))
+    return cut_lineage(ordered.select(F.monotonically_increasing_id().alias("id"), "row"))
+
+
 def add_columns(rows: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
     """The fields of the struct column ``row`` and of ``values``, which win over equal names."""
     taken = {name.lower() for name in names}

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.columns import bound_batches, document_groups, row_key, utf8
+from sparkmine.llm.columns import bound_batches, document_groups, own_ids, utf8
 from sparkmine.llm.windows import mix, text_hashes, window_runs
 from sparkmine.workspace import cut_lineage
 
@@ -181,11 +181,11 @@ def join_repeats(
     A window is repeated if the same tokens also start in a document with a smaller id or, if
     ``within``, earlier in the same one. Runs that agree with others only in part are cut into
     pieces of so many windows in turn; the last of ``steps`` is 1. A null id sorts first. Rows that
-    share an id count as copies of one document.
+    share an id are documents of their own, one after the other.
     """
     bound_batches(documents.sparkSession)
-    rows = documents.select(row_key(id_column).alias("id"), F.struct("*").alias("row"))
-    texts = documents.select(row_key(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = own_ids(documents, id_column, text_column)
+    texts = rows.select("id", F.col("row").getField(text_column).alias("text"))
     level = cut_lineage(_look_up(texts.mapInArrow(_runs_of(tokens, window, seed, within), RUN), within, True))
     is_settled = F.col("place").bitwiseAND(F.lit(1)) == 1
     repeated = level.filter(is_settled)

@@ -39,8 +39,8 @@ def remove_repeated_passages(
     A word is a run of characters other than ASCII white space. It is removed if it lies in
     ``min_words`` consecutive words that also start in a document with a smaller id; passages
     are judged on the input, not on what is left. ``kept`` holds the other words, joined by one
-    space. A null or empty text has no words. Rows that share an id count as copies of one
-    document and don't remove each other; a null id sorts first. Columns named like a result are
+    space. A null or empty text has no words. Rows that share an id are documents of
+    their own; a null id sorts first. Columns named like a result are
     replaced.
     """
     joined = join_repeats(

@@ -39,8 +39,8 @@ def remove_repeated_bytes(
     Texts are taken as UTF-8; a null text is empty. A byte is removed if it lies in ``min_bytes``
     bytes that also start earlier: in a document with a smaller id, or before them in the same
     one. Strings are judged on the input, not on what is left. ``kept`` holds the other bytes, and
-    can begin or end within a character. Rows that share an id count as copies of one document and
-    don't remove each other; a null id sorts first. Columns named like a result are replaced.
+    can begin or end within a character. Rows that share an id are documents of their own, one
+    after the other; a null id sorts first. Columns named like a result are replaced.
     """
     joined = join_repeats(
         documents, id_column, text_column, _byte_tokens, min_bytes, q, within=True, steps=(32, 8, 1)
