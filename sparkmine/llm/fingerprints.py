@@ -21,17 +21,17 @@ from sparkmine.llm.columns import NO_ID, row_key
 SIDES = ("own", "other")
 #: Samples of a text, and how many of them one row draws.
 SAMPLES, PER_ROW = 64, 8
-#: The gamma draws are taken from as many equally likely values.
-QUANTILES = 1 << 11
+#: Most gamma draws are taken from as many equally likely values. Large r and small c decide the least a
+#: of a long text, so the outermost TAIL values of each stand for draws that are made exactly.
+QUANTILES, TAIL = 1 << 11, 1 << 4
 #: Documents in a range of ids, and the most ranges; both only set the layout.
 RANGE_ROWS, MOST_RANGES = 200, 20_000
 
 
-def _gamma_quantiles() -> list[float]:
-    """Gamma(2, 1) values x with 1 - (1 + x) exp(-x) = (k + 0.5) / QUANTILES, by Newton's method."""
+def _gamma_quantiles(places: list[float]) -> list[float]:
+    """Gamma(2, 1) values x with 1 - (1 + x) exp(-x) = p for ascending p, by Newton's method."""
     values, x = [], 0.01
-    for k in range(QUANTILES):
-        p = (k + 0.5) / QUANTILES
+    for p in places:
         for _ in range(50):
             step = (1 - (1 + x) * math.exp(-x) - p) / (x * math.exp(-x))
             x = max(x - step, x / 2)
@@ -45,11 +45,31 @@ def _lookup(values: list[float]) -> str:
     return f"cast(split('{','.join(map(repr, values))}', ',') as array<double>)"
 
 
+def _uniform(draw: str, number: int) -> str:
+    """Another number between 0 and 1 for a draw."""
+    return f"((shiftrightunsigned(xxhash64({draw}, {number}), 11) + 0.5D) / {1 << 53}D)"
+
+
+def _large(draw: str) -> str:
+    """A Gamma(2, 1) value above all but TAIL / QUANTILES of them: the bound and one exponential
+    draw, or two with a probability of 1 / (1 + bound)."""
+    bound = _gamma_quantiles([1 - TAIL / QUANTILES])[0]
+    second = f"CASE WHEN {_uniform(draw, 1)} < {1 / (1 + bound)!r}D THEN ln({_uniform(draw, 2)}) ELSE 0D END"
+    return f"{bound!r}D - ln({_uniform(draw, 3)}) - {second}"
+
+
+def _log_small(draw: str) -> str:
+    """Logarithm of a Gamma(2, 1) value below all but TAIL / QUANTILES of them, by the series
+    ln x = ln s + s / 3 + 7 s**2 / 72 with s = sqrt(2 p)."""
+    u, most = _uniform(draw, 4), 2 * TAIL / QUANTILES
+    return f"0.5D * ln({most!r}D * {u}) + sqrt({most!r}D * {u}) / 3D + {7 * most / 72!r}D * {u}"
+
+
 def _samples(weights: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` and, for the weights of either side, ``own`` and ``other``: for each sample the least a
     (in steps of 2**-29 of its logarithm), with 24 bits that stand for (word, t). Samples are drawn in
     groups, one row for each; both sides use the same draws."""
-    gamma = _gamma_quantiles()
+    gamma = _gamma_quantiles([(k + 0.5) / QUANTILES for k in range(QUANTILES)])
     scale, log_shape = _lookup(gamma), _lookup([math.log(x) for x in gamma])
     each = range(PER_ROW)
     index = QUANTILES - 1
@@ -57,8 +77,14 @@ def _samples(weights: DataFrame, keys: list[str]) -> DataFrame:
     drawn = rows.select(*keys, "part", *SIDES, *(F.expr(f"xxhash64(term, part, {k})").alias(f"d{k}") for k in each))
     gammas = drawn.select(
         *keys, "part", *SIDES, *(f"d{k}" for k in each),
-        *(F.expr(f"({scale})[cast(d{k} & {index} as int)]").alias(f"r{k}") for k in each),
-        *(F.expr(f"({log_shape})[cast(shiftright(d{k}, 11) & {index} as int)]").alias(f"c{k}") for k in each),
+        *(F.expr(
+            f"CASE WHEN (d{k} & {index}) >= {QUANTILES - TAIL} THEN {_large(f'd{k}')}"
+            f" ELSE ({scale})[cast(d{k} & {index} as int)] END"
+        ).alias(f"r{k}") for k in each),
+        *(F.expr(
+            f"CASE WHEN (shiftright(d{k}, 11) & {index}) < {TAIL} THEN {_log_small(f'd{k}')}"
+            f" ELSE ({log_shape})[cast(shiftright(d{k}, 11) & {index} as int)] END"
+        ).alias(f"c{k}") for k in each),
         *(F.expr(f"(shiftright(d{k}, 24) & 1048575) / 1048576D").alias(f"b{k}") for k in each),
     )
     floors = gammas.select("*", *(F.expr(f"floor({side} / r{k} + b{k})").alias(f"{side}_{k}") for side in SIDES for k in each))

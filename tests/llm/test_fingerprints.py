@@ -38,3 +38,13 @@ def test_one_row_copies_and_no_rows(documents):
     assert [r.near_next for r in compare_with_edits(documents(["a b"])).collect()] == [1.0]
     assert compare_with_edits(documents([(1, "a"), (1, "a"), (None, "b")])).count() == 3
     assert compare_with_edits(documents(["a"]).limit(0)).count() == 0
+
+
+def test_long_texts_are_not_too_alike(spark, monkeypatch):
+    """Texts of 200,000 words: a hundred frequent ones in both, and the others in one of them."""
+    monkeypatch.setattr(fingerprints, "SAMPLES", 256)
+    shared = [f"w{k}" for k in range(100)] * 1360
+    own, other = (" ".join([*shared, *(f"{side}{k}" for k in range(64_000))]) for side in "ab")
+    found = fingerprints.fingerprints(spark.createDataFrame([(1, own, other)], "key int, own string, other string"), ["key"]).first()
+    same = sum(a == b for a, b in zip(found.own, found.other, strict=True)) / 256
+    assert abs(same - likeness(own, other)) < 0.05
