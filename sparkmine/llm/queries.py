@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import bpe
+from sparkmine.llm import alignment, bpe
 from sparkmine.llm.columns import bound_batches
 from sparkmine.llm.fingerprints import compare_with_edits
 from sparkmine.llm.html_text import extract_main_text
@@ -14,9 +14,15 @@ from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.simhash import near_copies as find_near_copies
 from sparkmine.llm.substrings import remove_repeated_passages
 from sparkmine.llm.suffixes import remove_repeated_bytes
+from sparkmine.llm.token_counts import PairMerger, count_tokens
 from sparkmine.llm.toxicity import fit_severity, is_toxic
 from sparkmine.llm.vector_search import top_k
+from sparkmine.llm.vocabularies import tokenizer_file
 from sparkmine.sources.tables import read_table
+from sparkmine.workspace import cut_lineage
+
+#: Tokens that a training sequence holds.
+SEQUENCE_TOKENS = 512
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +119,30 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), whole.alias("vector")
     )
     return top_k(vectors, vectors.filter(F.col("id") % 100 == 0))
+
+
+def _read(name: str) -> bytes:
+    with open(tokenizer_file(name), "rb") as file:
+        return file.read()
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together in each document, and how usual those pairs are."""
+    files = _read("byte_bpe_50k.json").decode(), _read("piece_bpe_32k.model")
+    aligned = alignment.align_documents(_documents(spark, data_dir), *files)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    stored = cut_lineage(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.count_links(stored, alignment.shared_pair(*files).sizes).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it is longer than a training sequence."""
+    bound_batches(spark)
+    merger = PairMerger(_read("byte_bpe_50k.json").decode())
+    counted = _documents(spark, data_dir).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        count_tokens(F.col("text"), merger).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
