@@ -19,8 +19,9 @@ from sparkmine.llm.columns import NO_ID, row_key
 
 #: The two texts whose fingerprints one row compares.
 SIDES = ("own", "other")
-#: Samples of a text, and how many of them one row draws.
-SAMPLES, PER_ROW = 64, 8
+#: Samples of a text, and how many of them one row draws. The JVM interprets methods of over 8,000 bytes,
+#: and the method that draws a row's samples grows with their number.
+SAMPLES, PER_ROW = 64, 2
 #: Most gamma draws are taken from as many equally likely values. Large r and small c decide the least a
 #: of a long text, so the outermost TAIL values of each stand for draws that are made exactly.
 QUANTILES, TAIL = 1 << 11, 1 << 4

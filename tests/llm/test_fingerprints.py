@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 from sparkmine.llm import fingerprints
@@ -48,3 +49,11 @@ def test_long_texts_are_not_too_alike(spark, monkeypatch):
     found = fingerprints.fingerprints(spark.createDataFrame([(1, own, other)], "key int, own string, other string"), ["key"]).first()
     same = sum(a == b for a, b in zip(found.own, found.other, strict=True)) / 256
     assert abs(same - likeness(own, other)) < 0.05
+
+
+def test_the_jvm_compiles_the_generated_methods(spark, documents, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    fingerprints.compare_with_edits(documents(["a b", "b c"])).explain("codegen")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert len(sizes) > 3 and max(sizes) < 8000
