@@ -11,22 +11,25 @@ token of the one vocabulary stands for a token of the other.
 
 from __future__ import annotations
 
-import os
+import json
+import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.columns import bound_batches, document_groups, utf8
+from sparkmine.llm.token_counts import PairMerger, cut_bytes, distinct_pieces
 from sparkmine.llm.vocabularies import byte_letters
 
 #: Bytes of text that are encoded and aligned together.
-_GROUP = 1 << 19
+_GROUP = 1 << 20
 
 
 class Vocabulary:
@@ -51,27 +54,53 @@ class TokenizerPair:
     which adds that space itself. Special tokens inside texts are plain text."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.first, self.second = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.first.encode_special_tokens = True
-        letters = byte_letters()
-        names = [self.first.id_to_token(k) or "" for k in range(self.first.get_vocab_size())]
-        tokens = [bytes(letters[c] for c in n) if all(c in letters for c in n) else n.encode() for n in names]
+        self.first, self.second = PairMerger(byte_level), SentencePieceProcessor(model_proto=pieces)
+        letters, names = byte_letters(), json.loads(byte_level)["model"]["vocab"]
+        tokens = [b""] * (max(names.values()) + 1)
+        for name, k in names.items():
+            tokens[k] = bytes(letters[c] for c in name)
         count = self.second.get_piece_size()
         parts = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode()
             for k in range(count) if (p := self.second.id_to_piece(k)) is not None
         ]
+        self.space = [self.second.piece_to_id("▁")]
         self.vocabularies, self.sizes = (Vocabulary(tokens), Vocabulary(parts)), (len(tokens), count)
+        # Without a token that goes on from a word into the space behind it, words are encoded apart.
+        self.words_apart = not any(re.search("[^▁]▁", self.second.id_to_piece(k)) for k in range(count))
         # Ids of both as text, each followed by one of three marks.
         self.names = np.array([f"{k}{mark}" for mark in ",|;" for k in range(max(len(tokens), count))], object)
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        encodings = self.first.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)
-        return [e.ids for e in encodings], self.second.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """By either tokenizer, the ids of all texts in a row and where those of each text end.
+
+        Both make the same tokens of a word wherever it stands, so each distinct word is encoded once.
+        """
+        spaced = [f" {t}" for t in texts]
+        pieces, stops = distinct_pieces(spaced)
+        ids, owner = self.first.merge(*utf8(pieces.dictionary))
+        first = _spread(ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(pieces.dictionary)), pieces, stops)
+        chunks, stops = self._chunks(spaced)
+        # The model puts a space in front of a word itself, but makes nothing of a single space.
+        words = pc.utf8_slice_codeunits(chunks.dictionary.cast(pa.string()), 1).to_pylist()
+        ids = [own or self.space for own in self.second.encode(words, num_threads=1)]
+        sizes = np.array([len(own) for own in ids], np.int64)
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, int(sizes.sum()))
+        return [first, _spread(flat, sizes, chunks, stops)]
+
+    def _chunks(self, spaced: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Texts cut before each run of spaces, and the place of the extra chunk that follows each text."""
+        data = "\0".join([*spaced, ""]).encode()
+        letters = np.frombuffer(data, np.uint8)
+        stops = np.cumsum([len(t.encode()) + 1 for t in spaced]) - 1
+        starts = np.zeros(len(letters) + 1, bool)
+        if self.words_apart:
+            starts[1:-1] = (letters[1:] == 32) & (letters[:-1] != 32)
+        starts[[0, *stops, *(stops + 1)]] = True
+        offsets = np.flatnonzero(starts)
+        return cut_bytes(data, offsets), np.searchsorted(offsets, stops)
 
 
 @cache
@@ -109,16 +138,20 @@ def shared_ends(ends: np.ndarray, others: np.ndarray, low: np.ndarray, high: np.
     return np.sort(np.concatenate(cuts))
 
 
-def _ids(encodings: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in a row, and where those of each text end."""
-    ends = np.cumsum([len(e) for e in encodings])
-    return np.fromiter((k for e in encodings for k in e), np.int64, int(ends[-1]) if len(ends) else 0), ends
+def _spread(ids: np.ndarray, sizes: np.ndarray, words: pa.DictionaryArray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``words`` in a row, without those at ``stops``, and where the ids before each stop end.
+    ``ids`` has those of the distinct words behind one another, ``sizes[k]`` for word k."""
+    begins, index = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+    taken = sizes[index]
+    taken[stops] = 0
+    ends = np.cumsum(taken)
+    return ids[np.repeat(begins[index] - ends + taken, taken) + np.arange(ends[-1] if len(ends) else 0)], ends[stops]
 
 
 def align_texts(pair: TokenizerPair, texts: list[str]) -> list[tuple[int, int, int, str, np.ndarray]]:
     """For each text its number of tokens by either tokenizer, its number of groups, the groups as text,
     and a number for each link: the first id times the size of the second vocabulary, plus the second id."""
-    ids, stops = zip(*map(_ids, pair.encode(texts)), strict=True)
+    ids, stops = zip(*pair.encode(texts), strict=True)
     joined = [v.join(i) for v, i in zip(pair.vocabularies, ids, strict=True)]
     offsets = [np.cumsum(v.sizes(i)) for v, i in zip(pair.vocabularies, ids, strict=True)]
     same, begun = [], [0, 0]

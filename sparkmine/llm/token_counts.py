@@ -52,10 +52,11 @@ class PairMerger:
         place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         return np.where(self.codes[place] == codes, self.rank[place], _NEVER)
 
-    def count(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Symbols that are left of each piece ``data[bounds[k]:bounds[k + 1]]``; none is empty."""
-        counts = np.zeros(len(bounds) - 1, np.int64)
-        piece = np.repeat(np.arange(len(counts)), np.diff(bounds))
+    def merge(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols that are left of the pieces ``data[bounds[k]:bounds[k + 1]]``, and the piece of each.
+        No piece is empty. Those that were done first come first."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        piece = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         symbols = self.bytes[data[bounds[0] : bounds[-1]]]
         ranks = np.full(len(symbols), _NEVER)
         inner = np.flatnonzero(piece[:-1] == piece[1:])
@@ -65,7 +66,6 @@ class PairMerger:
             sizes = np.diff(starts, append=len(symbols))
             least = np.minimum.reduceat(ranks, starts)
             done = least == _NEVER
-            counts[piece[starts[done]]] = sizes[done]
             least[done] = -1
             hits = np.flatnonzero(ranks == np.repeat(least, sizes))
             # Of pairs that overlap, as in a run of one letter, every other one is joined.
@@ -74,6 +74,7 @@ class PairMerger:
             hits = hits[(order - run) % 2 == 0]
             symbols[hits] = self.joined[ranks[hits]]
             keep = np.repeat(~done, sizes)
+            found.append((symbols[~keep], piece[~keep]))
             keep[hits + 1] = False
             place = np.cumsum(keep) - 1
             symbols, ranks, piece = symbols[keep], ranks[keep], piece[keep]
@@ -82,7 +83,26 @@ class PairMerger:
                 right = np.minimum(left + 1, len(symbols) - 1)
                 inside = (piece[left] == piece[right]) & (left < right)
                 ranks[left] = np.where(inside, self.ranks(symbols[left], symbols[right]), _NEVER)
-        return counts
+        symbols, pieces = (np.concatenate(x) for x in zip(*found, strict=True))
+        return symbols, pieces
+
+
+def distinct_pieces(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts in a row, and the place of the extra one that follows each text."""
+    joined = "\0".join([*texts, ""])
+    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    stops = np.cumsum([len(t) + 1 for t in texts]) - 1
+    starts = piece_starts(points, stops)
+    width = 1 + (points > 0x7F).astype(np.int8) + (points > 0x7FF) + (points > 0xFFFF)
+    before = np.zeros(len(points) + 1, np.int32)
+    np.cumsum(width, out=before[1:])
+    return cut_bytes(joined.encode(), before[np.append(starts, len(points))]), np.searchsorted(starts, stops)
+
+
+def cut_bytes(data: bytes, offsets: np.ndarray) -> pa.DictionaryArray:
+    """Values that lie behind one another in ``data``, each distinct one held once."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers).dictionary_encode()
 
 
 def count_texts(merger: PairMerger, column: pa.Array) -> np.ndarray:
@@ -93,19 +113,9 @@ def count_texts(merger: PairMerger, column: pa.Array) -> np.ndarray:
         texts = [data[a:b].tobytes().decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
         parts = [whole.split(t) if whole else [t] for t in texts]
         sizes = np.array([len(p) for p in parts])
-        joined = "\0".join([*(part for own in parts for part in own), ""])
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        stops = np.cumsum([len(part) + 1 for own in parts for part in own]) - 1
-        starts = piece_starts(points, stops)
-        width = 1 + (points > 0x7F).astype(np.int8) + (points > 0x7FF) + (points > 0xFFFF)
-        before = np.zeros(len(points) + 1, np.int32)
-        np.cumsum(width, out=before[1:])
-        offsets = before[np.append(starts, len(points))]
-        pieces = pa.Array.from_buffers(
-            pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(joined.encode())]
-        ).dictionary_encode()
-        tokens = merger.count(*utf8(pieces.dictionary))[pieces.indices.to_numpy()]
-        ends = np.searchsorted(starts, stops)
+        pieces, ends = distinct_pieces([part for own in parts for part in own])
+        _, left = merger.merge(*utf8(pieces.dictionary))
+        tokens = np.bincount(left, minlength=len(pieces.dictionary))[pieces.indices.to_numpy()]
         tokens[ends] = 0
         last = ends[np.cumsum(sizes) - 1]
         # Each string that is kept whole lies between two parts of its text.

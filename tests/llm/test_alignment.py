@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from sparkmine.llm import alignment
 from sparkmine.llm.vocabularies import tokenizer_file
@@ -18,9 +19,9 @@ def files():
         return a.read(), b.read()
 
 
-def _plain(pair, text):
+def _plain(pair, library, text):
     """Token ids by either tokenizer, and the ids of each group."""
-    ids = [own[0] for own in pair.encode([text])] if text else [[], []]
+    ids = [library.encode(f" {text}", add_special_tokens=False).ids, pair.second.encode(text)] if text else [[], []]
     tokens = [[v.join(np.array([k])).tobytes() for k in own] for v, own in zip(pair.vocabularies, ids)]
     if not text or any(b"".join(own) != f" {text}".encode() for own in tokens):
         return [], [], []
@@ -38,8 +39,9 @@ def test_groups_and_counts_equal_a_plain_search(spark, documents, files):
     words = ["the", "tokenization", "ähnlich", "naïve", "汉字汉", "🙂", "\n", "  ", "x" * 30, "<s>", "<|endoftext|>", "12345", "don't", "."]
     texts = [" ".join(rng.choice(words) for _ in range(rng.randint(1, 30))) for _ in range(200)]
     texts += [None, "", " ", "▁", "a▁b", "\0", "é", *texts[:20], "many words of one long text " * 20_000]
-    pair = alignment.shared_pair(*files)
-    want = [_plain(pair, t) for t in texts[:-1]]
+    pair, library = alignment.shared_pair(*files), Tokenizer.from_str(files[0])
+    library.encode_special_tokens = True
+    want = [_plain(pair, library, t) for t in texts[:-1]]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     stored = cut_lineage(alignment.align_documents(documents(texts), *files))
     found = {r.doc_id: r for r in alignment.count_links(stored, pair.sizes).collect()}
