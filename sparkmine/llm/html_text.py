@@ -18,9 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.columns import add_columns, bound_batches
+from sparkmine.operators.skew import salted_join, split_keys
+from sparkmine.workspace import cut_lineage
 
 #: What a container passes on to the one around it, for each character of text.
 PASSED_ON = 0.95
+#: Pages of one host that are worth a task of their own.
+HOST_PAGES = 100
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -29,8 +33,8 @@ _TAG = re.compile(
     r"|</?[a-z!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: An attribute's name and its value in double, single or no quotes.
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 
 #: Elements that run within a block's text.
 _INLINE = frozenset(
@@ -69,8 +73,9 @@ _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote figure figcaption".split())
 Block = tuple[tuple[str, ...], str, int]
 
 
-def _value(found: re.Match) -> str:
-    return found[1] or found[2] or found[3] or ""
+def _values(attributes: str, names: tuple[str, ...]) -> list[str]:
+    """The values of the attributes with one of ``names``."""
+    return [m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes) if m[1].lower() in names]
 
 
 def _is_aside(tag: str, within_article: bool) -> bool:
@@ -81,11 +86,33 @@ def _marks(tag: str, attributes: str, within_article: bool) -> set[str]:
     """Words in an element's class, id and role that mark it as something beside the article."""
     if not attributes or tag in ("html", "body", "main"):
         return set()
-    names = (re.sub(r"([a-z])([A-Z])", r"\1 \2", _value(m)).lower() for m in _NAMES.finditer(attributes))
-    words = {w for name in names for w in re.split(r"[^a-z]+", _LAYOUT.sub(" ", name))}
+    names = (re.sub(r"([a-z])([A-Z])", r"\1-\2", v).lower() for v in _values(attributes, ("class", "id", "role")))
+    each = [{*re.split(r"[^a-z]+", part)} - {""} for name in names for part in _LAYOUT.sub(" ", name).split()]
+    if tag in _INLINE or tag in _PROSE:
+        # One word among others says little about a sentence or paragraph, as in "market-share".
+        each = [part for part in each if part <= _MARKS]
+    words = {w for part in each for w in part}
     return words & _MARKS | (words & {"header"} if not within_article else set())
 
 
+def _ends_block(html: str, at: int, tag: str) -> bool:
+    """Whether no more text follows in its block behind the inline element whose content starts at ``at``.
+    A link counts as part of its sentence."""
+    if tag == "a":
+        return False
+    depth = 1
+    for found in _TAG.finditer(html, at):
+        if not depth and html[at : found.start()].strip():
+            return False
+        at = found.end()
+        name = (found[3] or "").lower()
+        if name and name not in _INLINE:
+            return True
+        if name == tag:
+            depth = max(0, depth - 1) if found[2] else depth + 1
+    return bool(depth) or not html[at:].strip()
+
+
 @dataclass
 class _Marked:
     """A marked container: the one around it, whether its text can be longer than the article's,
@@ -156,7 +183,7 @@ def _all_blocks(html: str) -> Iterator[tuple[Block, _Marked | None, bool]]:
                 in_link = not found[2]
             # An inline element that is left out is kept apart, with those of its kind within it.
             within = bool(stack) and stack[-1][0] == f"{tag}*"
-            if tag in _VOID or not (within or (not found[2] and _marks(tag, found[4], True))):
+            if tag in _VOID or not (within or (not found[2] and _marks(tag, found[4], True) and _ends_block(html, at, tag))):
                 continue
             tag = f"{tag}*"
         yield from close()
@@ -182,7 +209,7 @@ def _all_blocks(html: str) -> Iterator[tuple[Block, _Marked | None, bool]]:
                     m.has_article = True
             elif marks:
                 marked = _Marked(marked, bool(marks & _OWN_TEXT))
-        name = re.sub(r"\d+", "", ".".join([tag, *(_value(m) for m in _CLASS.finditer(found[4]))]).lower())
+        name = re.sub(r"\d+", "", ".".join([tag, *_values(found[4], ("class",))]).lower())
         stack.append((tag, " ".join(name.split()), left_out, marked))
     if not (stack and stack[-1][2]):
         parts.append(html[at:])
@@ -262,8 +289,9 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores: dict[tuple[str, str], float] = defaultdict(float)
+            scores: dict[tuple[str, str | None], float] = defaultdict(float)
             for own, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                scores[own, None] += 0.0  # a host without any text has a row too
                 for path, score in container_scores(blocks(html or "")).items():
                     scores[own, path] += score
             yield pa.RecordBatch.from_arrays(
@@ -273,11 +301,13 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
 
     voted = pages.select(host.alias("host"), F.col(html_column).alias("html")).mapInArrow(votes, "host string, path string, score double")
     totals = voted.groupBy("host", "path").agg(F.round(F.sum("score"), 3).alias("score"))
-    winners = totals.groupBy("host").agg(F.min_by("path", F.struct(-F.col("score"), F.col("path"))).alias("path"))
+    winners = cut_lineage(totals.groupBy("host").agg(F.min_by("path", F.struct(-F.col("score"), F.col("path"))).alias("path")))
 
     def text_of(html: pa.Array, path: pa.Array) -> pa.Array:
         pairs = zip(html.to_pylist(), path.to_pylist(), strict=True)
         return pa.StructArray.from_arrays([pa.array([main_text(h or "", p) for h, p in pairs], pa.string())], ["text"])
 
-    joined = pages.select(host.alias("host"), F.struct("*").alias("row")).join(winners, "host", "left")
+    # Pages of a host that has very many are dealt to several tasks.
+    hot = split_keys(pages.select(host.alias("host")), winners, ["host"], HOST_PAGES)
+    joined = salted_join(pages.select(host.alias("host"), F.struct("*").alias("row")), winners, ["host"], hot)
     return add_columns(joined, F.arrow_udf(text_of, "text string")(F.col("row").getField(html_column), "path"), ["text"])

@@ -1,5 +1,6 @@
 """Main text of made-up pages in several layouts."""
 
+from sparkmine.llm import html_text
 from sparkmine.llm.html_text import extract_main_text
 
 SHOP = (
@@ -57,3 +58,24 @@ def test_wrappers_named_like_menus_or_with_odd_classes(spark):
     rows = [(k, f"http://{k}.example/", f"<body>{page}</body>") for k, page in enumerate(pages)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
     assert {r.text for r in found.collect()} == {"Head " + " ".join(["Words of the story."] * 9)}
+
+
+def test_words_within_names_leave_sentences_whole(spark):
+    story = (
+        "<p>The <a href='page?id=search'>city council</a> met.</p><p data-id='comment-7'>It lasted long.</p>"
+        "<p>A <span class='market-share'>42 per cent</span> rise, see <a class='related'>the report</a>.</p>"
+        "<p class='public-notice'>Roads stay open.</p><p>One <span class='notice'>marked</span> word.</p>"
+    )
+    page = f"<body><nav>Go</nav><article><h1>Head</h1>{story}<p class='advert'>Buy now</p></article></body>"
+    found = extract_main_text(spark.createDataFrame([(0, "http://a.example/", page)], "page_id bigint, url string, html string"))
+    assert found.first().text == (
+        "Head The city council met. It lasted long. A 42 per cent rise, see the report. Roads stay open. One marked word."
+    )
+
+
+def test_pages_of_a_hot_host(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "HOST_PAGES", 3)
+    rows = [(k, f"http://{'hot' if k % 5 else k}.example/", SHOP.format(k)) for k in range(60)] + [(60, "http://none.example", None)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert len(found) == 61
+    assert all(r.text.startswith(f"News {r.page_id} First") for r in found if r.page_id < 60)
