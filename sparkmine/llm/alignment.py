@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.columns import bound_batches, document_groups, utf8
-from sparkmine.llm.token_counts import PairMerger, cut_bytes, distinct_pieces
+from sparkmine.llm.token_counts import PairMerger, cut_bytes, distinct_pieces, spread
 from sparkmine.llm.vocabularies import byte_letters
 
 #: Bytes of text that are encoded and aligned together.
@@ -80,15 +80,14 @@ class TokenizerPair:
         """
         spaced = [f" {t}" for t in texts]
         pieces, stops = distinct_pieces(spaced)
-        ids, owner = self.first.merge(*utf8(pieces.dictionary))
-        first = _spread(ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(pieces.dictionary)), pieces, stops)
+        first = self.first.encode(pieces, stops)
         chunks, stops = self._chunks(spaced)
         # The model puts a space in front of a word itself, but makes nothing of a single space.
         words = pc.utf8_slice_codeunits(chunks.dictionary.cast(pa.string()), 1).to_pylist()
         ids = [own or self.space for own in self.second.encode(words, num_threads=1)]
         sizes = np.array([len(own) for own in ids], np.int64)
         flat = np.fromiter(chain.from_iterable(ids), np.int64, int(sizes.sum()))
-        return [first, _spread(flat, sizes, chunks, stops)]
+        return [first, spread(flat, sizes, chunks, stops)]
 
     def _chunks(self, spaced: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Texts cut before each run of spaces, and the place of the extra chunk that follows each text."""
@@ -138,16 +137,6 @@ def shared_ends(ends: np.ndarray, others: np.ndarray, low: np.ndarray, high: np.
     return np.sort(np.concatenate(cuts))
 
 
-def _spread(ids: np.ndarray, sizes: np.ndarray, words: pa.DictionaryArray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of ``words`` in a row, without those at ``stops``, and where the ids before each stop end.
-    ``ids`` has those of the distinct words behind one another, ``sizes[k]`` for word k."""
-    begins, index = np.cumsum(sizes) - sizes, words.indices.to_numpy()
-    taken = sizes[index]
-    taken[stops] = 0
-    ends = np.cumsum(taken)
-    return ids[np.repeat(begins[index] - ends + taken, taken) + np.arange(ends[-1] if len(ends) else 0)], ends[stops]
-
-
 def align_texts(pair: TokenizerPair, texts: list[str]) -> list[tuple[int, int, int, str, np.ndarray]]:
     """For each text its number of tokens by either tokenizer, its number of groups, the groups as text,
     and a number for each link: the first id times the size of the second vocabulary, plus the second id."""

@@ -10,6 +10,8 @@ the target. Its own counts are taken off first, or rare pairs would only tell wh
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm import bpe
 from sparkmine.llm.columns import bound_batches, document_groups
+from sparkmine.llm.token_counts import RankMerger, distinct_pieces
 from sparkmine.workspace import cut_lineage
 
 #: Weight of the single token's frequency in each conditional probability, in counts.
@@ -33,10 +36,9 @@ def _encode(documents: DataFrame, id_column: str, ranks: bytes, width: str) -> D
     ``part`` it is scored in."""
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = bpe.shared_encoder(ranks), TaskContext.get().partitionId()
+        merger, task = _shared_merger(ranks), TaskContext.get().partitionId()
         for k, batch in enumerate(batches):
-            tokens, _ = bpe.encode_texts(encoder, batch.column("text"))
-            tokens = [np.frombuffer(t, "<u4").astype(width).tobytes() for t in tokens]
+            tokens = list(_token_bytes(merger, batch.column("text"), width))
             part = pa.array(np.full(len(tokens), task << 32 | k))
             yield pa.RecordBatch.from_arrays(
                 [part, batch.column("id"), batch.column("is_target"), pa.array(tokens, pa.binary())],
@@ -48,6 +50,22 @@ def _encode(documents: DataFrame, id_column: str, ranks: bytes, width: str) -> D
     return rows.mapInArrow(over, f"part bigint, id {kind}, is_target boolean, tokens binary")
 
 
+@cache
+def _shared_merger(ranks: bytes) -> RankMerger:
+    """One for each vocabulary in a Python worker, which keeps it between tasks."""
+    return RankMerger(ranks)
+
+
+def _token_bytes(merger: RankMerger, texts: pa.Array, width: str) -> Iterator[bytes]:
+    """The ids of each text. Distinct pieces are merged once for a group of texts."""
+    for _, data, bounds in document_groups(texts, 1 << 20):
+        own = [data[a:b].tobytes().decode() for a, b in pairwise(bounds.tolist())]
+        ids, ends = merger.encode(*distinct_pieces(own))
+        ids = ids.astype(width)
+        for a, b in pairwise([0, *ends.tolist()]):
+            yield ids[a:b].tobytes()
+
+
 def _token_groups(rows: pa.RecordBatch | pa.Table, width: str) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Some documents at a time: their rows, tokens, the document of each token, and which are of the target."""
     target = np.array(rows.column("is_target").to_pylist(), bool)
@@ -136,7 +154,7 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", ranks: byte
     """
     bound_batches(documents.sparkSession)
     ranks = bpe.default_ranks() if ranks is None else ranks
-    size = len(bpe.shared_encoder(ranks).offsets) - 1
+    size = len(_shared_merger(ranks).joined)
     width = "<u2" if size <= 1 << 16 else "<u4"
     encoded = cut_lineage(_encode(documents, id_column, ranks, width))
     singles = count_tokens(encoded, size, width)

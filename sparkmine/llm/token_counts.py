@@ -7,6 +7,7 @@ rank at once, and pieces without a pair to join leave the array. What remains of
 
 from __future__ import annotations
 
+import base64
 import json
 import re
 
@@ -86,6 +87,35 @@ class PairMerger:
         symbols, pieces = (np.concatenate(x) for x in zip(*found, strict=True))
         return symbols, pieces
 
+    def encode(self, pieces: pa.DictionaryArray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces of all texts in a row, and where those of each text end."""
+        ids, owner = self.merge(*utf8(pieces.dictionary))
+        return spread(ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(pieces.dictionary)), pieces, stops)
+
+
+class RankMerger(PairMerger):
+    """The same for a rank file, in which any two tokens that make another can be joined."""
+
+    def __init__(self, ranks: bytes):
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.bytes = np.array([tokens[bytes([byte])] for byte in range(256)])
+        pairs = [
+            (tokens[t[:k]] << 32 | tokens[t[k:]], rank)
+            for t, rank in tokens.items() for k in range(1, len(t)) if t[:k] in tokens and t[k:] in tokens
+        ]
+        self.codes, self.rank = np.array(sorted(pairs), np.int64).T
+        self.joined, self.whole = np.arange(max(tokens.values()) + 1), []
+
+
+def spread(ids: np.ndarray, sizes: np.ndarray, words: pa.DictionaryArray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``words`` in a row, without those at ``stops``, and where the ids before each stop end.
+    ``ids`` has those of the distinct words behind one another, ``sizes[k]`` for word k."""
+    begins, index = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+    taken = sizes[index]
+    taken[stops] = 0
+    ends = np.cumsum(taken)
+    return ids[np.repeat(begins[index] - ends + taken, taken) + np.arange(ends[-1] if len(ends) else 0)], ends[stops]
+
 
 def distinct_pieces(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pieces of all texts in a row, and the place of the extra one that follows each text."""
