@@ -34,11 +34,20 @@ def is_valid(user: Column | None = None, business: Column | None = None,
     return user.isNotNull() & business.isNotNull() & is_decimal(stars)
 
 
+def is_header() -> Column:
+    """True for a header line that was repeated inside a file and read as a row."""
+    return F.coalesce((F.col("user_id") == HEADER_USER) & (F.col("stars") == HEADER_STARS), F.lit(False))
+
+
+def without_headers(lines: DataFrame) -> DataFrame:
+    return lines.where(~is_header())
+
+
 def rejection_reason() -> Column:
     """The first reason a line is invalid, or NULL for a valid line."""
     user, business, stars = F.col("user_id"), F.col("business_id"), F.col("stars")
     return (
-        F.when((user == HEADER_USER) & (stars == HEADER_STARS), F.lit("header"))
+        F.when(is_header(), F.lit("header"))
         .when(user.isNull(), F.lit("missing_user"))
         .when(business.isNull(), F.lit("missing_business"))
         .when(is_blank(stars), F.lit("missing_stars"))
@@ -114,6 +123,12 @@ def business_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def heaviest_accounts(ratings: DataFrame, count: int) -> list[str]:
+    """The ``count`` users with most rows, of equals the smallest ids first."""
+    sizes = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return [r.user_id for r in sizes.orderBy(F.desc("n"), "user_id").limit(count).collect()]
+
+
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """One map per user from business to current rating."""
     entries = F.collect_list(F.struct(F.col("business_id"), F.col("stars")))
