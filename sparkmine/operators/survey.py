@@ -14,6 +14,8 @@ holding a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from sparkmine.functions import (
     plain_text,
     saturating_int,
 )
+from sparkmine.operators.quantiles import group_quantiles
 
 # Salary texts that mean "no answer", compared exactly on the raw value.
 SALARY_SENTINELS = ["NA", "0"]
@@ -50,8 +53,8 @@ def usable_rows(survey: DataFrame) -> DataFrame:
     )
 
 
-def annual_salaries(survey: DataFrame) -> DataFrame:
-    """Usable rows with a pay period, with the parsed amount and the annual salary."""
+def annual_salaries(survey: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Usable rows with a pay period, with the parsed amount, the annual salary and ``more`` columns."""
     amount = parse_amount(F.col("salary"))
     return (
         survey.where(is_usable(F.col("salary")) & F.col("salary_type").isNotNull())
@@ -60,11 +63,24 @@ def annual_salaries(survey: DataFrame) -> DataFrame:
             "country",
             "salary_type",
             amount.alias("amount"),
+            *more,
         )
         .withColumn("annual_salary", F.col("amount") * annual_factor(F.col("salary_type")))
     )
 
 
+def currency_summary(survey: DataFrame, shares: Mapping[str, str]) -> DataFrame:
+    """``currency, n_usable, n_salaries`` and exact salary quantiles for each currency of the usable rows.
+
+    ``shares`` maps the quantiles' column names to their shares; they are NULL without an annual salary.
+    """
+    usable = survey.where(is_usable(F.col("salary"))).groupBy("currency").agg(F.count(F.lit(1)).alias("n_usable"))
+    paid = annual_salaries(survey, ["currency"])
+    found = group_quantiles(paid, "currency", "annual_salary", shares).withColumnRenamed("currency", "_currency")
+    return usable.join(found, F.col("currency").eqNullSafe(F.col("_currency")), "left").select(
+        "currency", "n_usable", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_salaries"), *shares)
+
+
 def rejected_rows(survey: DataFrame) -> DataFrame:
     """Rows the salary statistics leave out, each with the first reason that applies."""
     salary, period = F.col("salary"), F.col("salary_type")

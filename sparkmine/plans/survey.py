@@ -101,3 +101,14 @@ def survey_layout_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     files.write_text_lines(lines, f"{out}/report")
     return result
+
+
+_WITH_CURRENCY = [*_COLS, "currency"]
+# Columns of the quartile reports and the shares of the rows below them.
+QUARTILES = {"p25": "0.25", "p50": "0.5", "p75": "0.75"}
+
+
+def survey_currency_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Usable answers and annual salary quartiles per currency; no amount is converted."""
+    answers = tables.survey_responses(spark, sf_dir, _WITH_CURRENCY)
+    return survey.currency_summary(answers, QUARTILES)

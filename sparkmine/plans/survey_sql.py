@@ -8,13 +8,13 @@ compared with the Spark result in the tests.
 # reading (optional sign, fraction, exponent), x 12 Monthly, x 52 Weekly, else x 1.
 _ANNUAL = r"""
 WITH parsed AS (
-  SELECT respondent_id, country, salary_type,
+  SELECT respondent_id, country, salary_type, currency,
          regexp_extract(replace(salary, ',', ''),
            '^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$', 1) AS core
   FROM survey_responses
   WHERE salary IS NOT NULL AND salary NOT IN ('NA', '0') AND salary_type IS NOT NULL
 )
-SELECT respondent_id, country, salary_type,
+SELECT respondent_id, country, salary_type, currency,
        CASE WHEN core <> '' THEN CAST(core AS DOUBLE) END AS amount,
        CASE WHEN core <> '' THEN CAST(core AS DOUBLE) END
          * CASE salary_type WHEN 'Monthly' THEN 12 WHEN 'Weekly' THEN 52 ELSE 1 END
@@ -28,7 +28,7 @@ FROM survey_responses
 WHERE salary IS NOT NULL AND salary NOT IN ('NA', '0')
 """
 
-SURVEY_ANNUAL_SALARY_SQL = _ANNUAL
+SURVEY_ANNUAL_SALARY_SQL = f"SELECT * EXCLUDE (currency) FROM ({_ANNUAL})"
 
 SURVEY_COUNTRY_COUNTS_SQL = """
 WITH usable AS (
@@ -69,3 +69,17 @@ WITH reasons AS (
 )
 SELECT * FROM reasons WHERE reason IS NOT NULL
 """
+
+# Quartiles by sorting all salaries of a currency.
+SURVEY_CURRENCY_SUMMARY_SQL = f"""
+WITH annual AS ({_ANNUAL}),
+usable AS (
+  SELECT currency, count(*) AS n_usable FROM survey_responses
+  WHERE salary IS NOT NULL AND salary NOT IN ('NA', '0') GROUP BY currency
+),
+sorted AS (SELECT currency, list(annual_salary ORDER BY annual_salary) AS s FROM annual
+           WHERE annual_salary IS NOT NULL GROUP BY currency)
+SELECT u.currency, CAST(n_usable AS BIGINT) AS n_usable, CAST(coalesce(len(s), 0) AS BIGINT) AS n_salaries,
+       s[(len(s) + 3) // 4] AS p25, s[(len(s) + 1) // 2] AS p50, s[(3 * len(s) + 3) // 4] AS p75
+FROM usable u LEFT JOIN sorted q ON u.currency IS NOT DISTINCT FROM q.currency
+"""

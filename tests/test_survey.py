@@ -94,7 +94,7 @@ def test_rejected_and_counted_partition_the_input(small_survey):
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", ["survey_usable_rows", "survey_annual_salary",
                                   "survey_country_counts", "survey_salary_stats",
-                                  "survey_rejected_rows"])
+                                  "survey_rejected_rows", "survey_currency_summary"])
 def test_jobs_match_reference_sql(spark, data_root, folder, name):
     d = f"{data_root}/{folder}"
     sql = getattr(survey_sql, name.upper() + "_SQL")
