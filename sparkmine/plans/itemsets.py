@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import businesses as biz
 from sparkmine.operators import itemsets, sketches
+from sparkmine.operators.rules import association_rules
 from sparkmine.plans.common import job_dir, write_and_reload
 from sparkmine.plans.ratings import clean_train
 from sparkmine.sources import files, tables
@@ -14,6 +15,8 @@ from sparkmine.workspace import cut_lineage
 
 # Support of the word-basket jobs, as a fraction of the baskets (rounded up).
 WORD_SUPPORT_FRACTION = 0.05
+# Least share of the baskets with a rule's words that also hold the further one.
+RULE_CONFIDENCE = "0.5"
 # Number of chunks of SON's first pass (chunk = basket_id mod chunks).
 SON_CHUNKS = 4
 # Level whose candidates the level-candidate job forms.
@@ -67,11 +70,22 @@ def son_candidate_support(spark: SparkSession, sf_dir: str) -> DataFrame:
     return itemsets.son_candidate_support(pairs, _word_support(pairs), SON_CHUNKS)
 
 
-def _frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _mined_words(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, int]:
+    """The frequent word sets and the number of baskets."""
     baskets = cut_lineage(itemsets.baskets(word_pairs(spark, sf_dir)))
     n = baskets.count()
     support = itemsets.support_count(WORD_SUPPORT_FRACTION, n)
-    return itemsets.fpgrowth_itemsets(baskets, support, n)
+    return itemsets.fpgrowth_itemsets(baskets, support, n), n
+
+
+def _frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _mined_words(spark, sf_dir)[0]
+
+
+def itemset_association_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rules "baskets with these words also hold that word" that are right for at least half of them."""
+    found, n = _mined_words(spark, sf_dir)
+    return association_rules(found, n, RULE_CONFIDENCE)
 
 
 def write_itemset_report(lines: DataFrame, path: str) -> None:

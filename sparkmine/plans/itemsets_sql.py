@@ -1,40 +1,34 @@
 """Reference SQL (DuckDB dialect) for the frequent-itemset jobs.
 
-Frequent itemsets are written out level by level up to ``MAX_LEVELS`` (far
-above any level the data reaches); candidate supports are recounted by plain
-containment of each candidate in each basket.
+Frequent itemsets grow by one item at a time, by a recursive query that ends with the first size that
+has none; candidate supports are recounted by plain containment of each candidate in each basket.
 """
 
 from sparkmine.plans.ratings_sql import CLEAN_TRAIN_SQL
 
-MAX_LEVELS = 10
-
 WORD_PAIRS = "SELECT DISTINCT basket_id, item FROM basket_items WHERE item IS NOT NULL"
 # Support: 5% of the baskets, rounded up, in integer arithmetic.
 WORD_SUPPORT = "SELECT (count(DISTINCT basket_id) * 5 + 99) // 100 AS s FROM pairs"
 
 
-def _levels(pairs_sql: str, support_sql: str, levels: int = MAX_LEVELS) -> str:
-    ctes = [
-        f"pairs AS ({pairs_sql})",
-        f"params AS ({support_sql})",
-        "l1 AS (SELECT [item] AS items, count(*) AS support FROM pairs GROUP BY item "
-        "HAVING count(*) >= (SELECT s FROM params))",
-        "fp AS (SELECT p.basket_id, p.item FROM pairs p JOIN l1 ON l1.items = [p.item])",
-        "o1 AS (SELECT basket_id, [item] AS items, item AS last FROM fp)",
-    ]
-    for k in range(2, levels + 1):
-        ctes.append(
-            f"e{k} AS (SELECT o.basket_id, list_append(o.items, f.item) AS items, f.item AS last "
-            f"FROM o{k - 1} o JOIN fp f ON f.basket_id = o.basket_id AND f.item > o.last)")
-        ctes.append(
-            f"l{k} AS (SELECT items, count(*) AS support FROM e{k} GROUP BY items "
-            f"HAVING count(*) >= (SELECT s FROM params))")
-        ctes.append(f"o{k} AS (SELECT e.* FROM e{k} e JOIN l{k} l ON l.items = e.items)")
-    union = " UNION ALL ".join(
-        f"SELECT items, {k} AS size, support FROM l{k}" for k in range(1, levels + 1))
-    ctes.append(f"freq AS ({union})")
-    return "WITH " + ",\n".join(ctes) + "\n"
+def _levels(pairs_sql: str, support_sql: str) -> str:
+    return f"""
+WITH RECURSIVE pairs AS ({pairs_sql}),
+params AS ({support_sql}),
+l1 AS (SELECT [item] AS items, count(*) AS support FROM pairs GROUP BY item
+       HAVING count(*) >= (SELECT s FROM params)),
+fp AS (SELECT p.basket_id, p.item, l1.support FROM pairs p JOIN l1 ON l1.items = [p.item]),
+held AS (
+  SELECT basket_id, [item] AS items, item AS last, support FROM fp
+  UNION ALL
+  SELECT * FROM (
+    SELECT h.basket_id, list_append(h.items, f.item) AS items, f.item AS last,
+           count(*) OVER (PARTITION BY list_append(h.items, f.item)) AS support
+    FROM held h JOIN fp f ON f.basket_id = h.basket_id AND f.item > h.last)
+  WHERE support >= (SELECT s FROM params)
+),
+freq AS (SELECT items, len(items) AS size, any_value(support) AS support FROM held GROUP BY items)
+"""
 
 
 def _select_freq(prefix: str) -> str:
@@ -59,7 +53,8 @@ SELECT a.items[1] AS item_a, b.items[1] AS item_b FROM l1 a JOIN l1 b ON a.items
 
 APRIORI_LEVEL_CANDIDATES_SQL = _WORD_LEVELS + """
 SELECT [a.items[1], a.items[2], b.items[2]] AS items, 3 AS size
-FROM l2 a JOIN l2 b ON a.items[1] = b.items[1] AND a.items[2] < b.items[2]
+FROM freq a JOIN freq b ON a.items[1] = b.items[1] AND a.items[2] < b.items[2]
+WHERE a.size = 2 AND b.size = 2
 """
 
 SON_FREQUENT_ITEMSETS_SQL = _select_freq(_WORD_LEVELS)
@@ -70,6 +65,15 @@ SELECT CAST(size AS INTEGER) AS size, CAST(count(*) AS BIGINT) AS n_itemsets,
 FROM freq GROUP BY size
 """
 
+ITEMSET_ASSOCIATION_RULES_SQL = _WORD_LEVELS + """,
+rules AS (SELECT items, support, unnest(items) AS consequent FROM freq WHERE size > 1),
+split AS (SELECT list_filter(items, lambda x: x <> consequent) AS antecedent, consequent, support FROM rules)
+SELECT s.antecedent, s.consequent, CAST(s.support AS BIGINT) AS support, s.support / a.support AS confidence,
+       (s.support / a.support) / (c.support / (SELECT count(DISTINCT basket_id) FROM pairs)) AS lift
+FROM split s JOIN freq a ON a.items = s.antecedent JOIN freq c ON c.items = [s.consequent]
+WHERE 2 * s.support >= a.support
+"""
+
 ITEMSET_REPORT_LINES_SQL = _WORD_LEVELS + """
 SELECT CAST(size AS INTEGER) AS size,
        string_agg('(' || array_to_string(
@@ -80,33 +84,27 @@ FROM freq GROUP BY size
 
 # SON's first pass: chunk = basket_id mod 4; a chunk with m of the N baskets keeps
 # an itemset counted x times in it when x * N >= s * m.
-_LOCAL = [
-    f"pairs AS (SELECT *, CAST(((basket_id % 4) + 4) % 4 AS INTEGER) AS chunk FROM ({WORD_PAIRS}))",
-    f"params AS ({WORD_SUPPORT})",
-    "nb AS (SELECT count(DISTINCT basket_id) AS n FROM pairs)",
-    "sizes AS (SELECT chunk, count(DISTINCT basket_id) AS m FROM pairs GROUP BY chunk)",
-    "l1 AS (SELECT p.chunk, [p.item] AS items, count(*) AS support FROM pairs p "
-    "GROUP BY p.chunk, p.item)",
-    "k1 AS (SELECT l.* FROM l1 l JOIN sizes z USING (chunk) "
-    "WHERE l.support * (SELECT n FROM nb) >= (SELECT s FROM params) * z.m)",
-    "fp AS (SELECT p.chunk, p.basket_id, p.item FROM pairs p "
-    "JOIN k1 ON k1.chunk = p.chunk AND k1.items = [p.item])",
-    "o1 AS (SELECT chunk, basket_id, [item] AS items, item AS last FROM fp)",
-]
-for _k in range(2, MAX_LEVELS + 1):
-    _LOCAL += [
-        f"e{_k} AS (SELECT o.chunk, o.basket_id, list_append(o.items, f.item) AS items, "
-        f"f.item AS last FROM o{_k - 1} o JOIN fp f ON f.chunk = o.chunk "
-        f"AND f.basket_id = o.basket_id AND f.item > o.last)",
-        f"l{_k} AS (SELECT chunk, items, count(*) AS support FROM e{_k} GROUP BY chunk, items)",
-        f"k{_k} AS (SELECT l.* FROM l{_k} l JOIN sizes z USING (chunk) "
-        f"WHERE l.support * (SELECT n FROM nb) >= (SELECT s FROM params) * z.m)",
-        f"o{_k} AS (SELECT e.* FROM e{_k} e JOIN k{_k} k ON k.chunk = e.chunk "
-        f"AND k.items = e.items)",
-    ]
-_LOCAL.append("local AS (" + " UNION ALL ".join(
-    f"SELECT chunk, items, {k} AS size, support FROM k{k}" for k in range(1, MAX_LEVELS + 1)) + ")")
-_LOCAL_PREFIX = "WITH " + ",\n".join(_LOCAL) + "\n"
+_LOCAL_PREFIX = f"""
+WITH RECURSIVE pairs AS (SELECT *, CAST(((basket_id % 4) + 4) % 4 AS INTEGER) AS chunk FROM ({WORD_PAIRS})),
+params AS ({WORD_SUPPORT}),
+nb AS (SELECT count(DISTINCT basket_id) AS n FROM pairs),
+sizes AS (SELECT chunk, count(DISTINCT basket_id) AS m FROM pairs GROUP BY chunk),
+fp AS (
+  SELECT * FROM (SELECT p.*, z.m, count(*) OVER (PARTITION BY p.chunk, p.item) AS support
+                 FROM pairs p JOIN sizes z USING (chunk))
+  WHERE support * (SELECT n FROM nb) >= (SELECT s FROM params) * m
+),
+held AS (
+  SELECT chunk, basket_id, [item] AS items, item AS last, m, support FROM fp
+  UNION ALL
+  SELECT * FROM (
+    SELECT h.chunk, h.basket_id, list_append(h.items, f.item) AS items, f.item AS last, h.m,
+           count(*) OVER (PARTITION BY h.chunk, list_append(h.items, f.item)) AS support
+    FROM held h JOIN fp f ON f.chunk = h.chunk AND f.basket_id = h.basket_id AND f.item > h.last)
+  WHERE support * (SELECT n FROM nb) >= (SELECT s FROM params) * m
+),
+local AS (SELECT chunk, items, len(items) AS size, any_value(support) AS support FROM held GROUP BY chunk, items)
+"""
 
 SON_LOCAL_CANDIDATES_SQL = _LOCAL_PREFIX + """
 SELECT chunk, items, CAST(size AS INTEGER) AS size, CAST(support AS BIGINT) AS local_support

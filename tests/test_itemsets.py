@@ -92,10 +92,11 @@ def test_support_count_rounds_up_exactly():
     assert itemsets.support_count(0.01, 1) == 1
 
 
-SQL_JOBS = ["basket_sets", "frequent_single_items", "frequent_pair_candidates",
-            "apriori_level_candidates", "son_local_candidates", "son_candidate_support",
-            "son_frequent_itemsets", "itemset_size_summary", "itemset_report_lines",
-            "co_rated_business_itemsets", "business_category_itemsets"]
+SQL_JOBS = [
+    "itemset_association_rules", "basket_sets", "frequent_single_items", "frequent_pair_candidates",
+    "apriori_level_candidates", "son_local_candidates", "son_candidate_support",
+    "son_frequent_itemsets", "itemset_size_summary", "itemset_report_lines",
+    "co_rated_business_itemsets", "business_category_itemsets"]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
