@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import businesses as biz
 from sparkmine.operators import evaluate, neighbors
+from sparkmine.operators.ratings import heaviest_accounts, pair_ratings
 from sparkmine.plans.common import job_dir, write_and_reload
-from sparkmine.plans.ratings import clean_test, current_train_ratings
+from sparkmine.plans.ratings import clean_test, clean_train, current_train_ratings
 from sparkmine.sources import files, tables
 from sparkmine.workspace import cut_lineage
 
@@ -75,6 +76,19 @@ def cf_neighbor_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbors.neighbor_weights(ratings, reqs)
 
 
+def cf_neighbor_weights_bot_excluded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of the neighbour weights the bulk-rating account causes; its pairs are written to their own table."""
+    out = job_dir(spark, "cf_neighbor_weights_bot_excluded")
+    lines = cut_lineage(clean_train(spark, sf_dir))
+    account = next(iter(heaviest_accounts(lines, 1)), None)
+    ratings = cut_lineage(pair_ratings(lines))
+    reqs = neighbors.known_requests(requests(truth_rows(spark, sf_dir)), ratings)
+    weights = cut_lineage(neighbors.neighbor_weights(ratings, reqs, heavy=account))
+    is_bulk = F.coalesce((F.col("user_id") == account) | (F.col("neighbor_id") == account), F.lit(False))
+    others = write_and_reload(weights.where(~is_bulk), f"{out}/weights")
+    return neighbors.weight_summary(spark, others, write_and_reload(weights.where(is_bulk), f"{out}/bulk_weights"))
+
+
 def cf_prediction_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluate.prediction_errors(truth_rows(spark, sf_dir), cf_predictions(spark, sf_dir))
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the user-based collaborative-filtering jobs."""
 
-from sparkmine.plans.ratings_sql import CLEAN_TEST_SQL, CURRENT_TRAIN_SQL
+from sparkmine.plans.ratings_sql import CLEAN_TEST_SQL, CLEAN_TRAIN_SQL, CURRENT_TRAIN_SQL
 
 # Per distinct held-out request: user mean, neighbourhood sizes, weights and prediction.
 _SCORED = f"""
@@ -77,6 +77,14 @@ CF_NEIGHBOR_WEIGHTS_SQL = (
     _SCORED + "SELECT user_id, neighbor_id, overlap, weight, neighbor_mean FROM w"
 )
 
+CF_NEIGHBOR_WEIGHTS_BOT_EXCLUDED_SQL = _SCORED + f""",
+bulk AS (SELECT user_id FROM ({CLEAN_TRAIN_SQL}) GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1),
+marked AS (SELECT *, user_id IN (FROM bulk) OR neighbor_id IN (FROM bulk) AS is_bulk FROM w)
+SELECT k.is_bulk, count(m.weight) AS n_pairs, count(*) FILTER (WHERE m.weight <> 0) AS n_weighted,
+       CAST(coalesce(sum(m.overlap), 0) AS BIGINT) AS shared_ratings, coalesce(sum(abs(m.weight)), 0) AS sum_abs_weight
+FROM (VALUES (TRUE), (FALSE)) k(is_bulk) LEFT JOIN marked m ON m.is_bulk = k.is_bulk GROUP BY k.is_bulk
+"""
+
 CF_PREDICTION_ERRORS_SQL = _SCORED + "SELECT * FROM errors"
 
 CF_ERROR_HISTOGRAM_SQL = _SCORED + """,

@@ -80,6 +80,7 @@ def test_constant_side_gives_zero_weight(spark):
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", [
     "user_cf_predictions", "user_cf_predictions_file", "cf_neighbor_weights",
+    "cf_neighbor_weights_bot_excluded",
     "cf_prediction_errors", "cf_error_histogram", "cf_rmse", "cf_prediction_sources",
     "cf_request_neighborhoods", "cf_error_by_category",
 ])
@@ -95,3 +96,20 @@ def test_popular_item_requests(spark, data_root):
     preds = {(r.user_id, r.business_id): r.prediction for r in jobs.cf_predictions(spark, d).collect()}
     for r in rows:
         assert r.prediction == pytest.approx(preds[(r.user_id, r.business_id)], abs=1e-12)
+
+
+def test_heavy_account_apart_gives_the_same_weights(spark, fixture_frames):
+    train, _ = fixture_frames
+    users = sorted(TRAIN)
+    for asking in (users, users[1:]):  # with and without requests of the heavy account itself
+        reqs = spark.createDataFrame([(u, i) for u in asking for i in "abcdefg"], "user_id string, business_id string")
+        apart, joined = (
+            {tuple(r) for r in neighbors._with_weight(neighbors._pair_sums(train, reqs, 10**7, heavy)).collect()}
+            for heavy in ("u1", None))
+        assert apart == joined
+
+
+def test_weight_summary_without_pairs(spark):
+    none = spark.createDataFrame([], "user_id string, neighbor_id string, overlap bigint, weight double")
+    found = {tuple(r) for r in neighbors.weight_summary(spark, none, none).collect()}
+    assert found == {(True, 0, 0, 0, 0.0), (False, 0, 0, 0, 0.0)}
