@@ -8,6 +8,7 @@ outputs (predictions, clean tables) keep their parallelism.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,37 @@ def write_text_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(F.col(column).alias("value")).coalesce(1).write.mode("overwrite").text(path)
 
 
+# --- whole tables as CSV ----------------------------------------------------------------
+
+# Quoting that gives every text back: quotes are doubled, blanks at the edges stay.
+_EXACT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Instants in UTC to the microsecond, whatever the session's time zone.
+_INSTANT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def export_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write a table as CSV from which ``import_csv`` gives the same rows back.
+
+    NULL is an empty field and the empty text a quoted one. A row whose only column is NULL would be a
+    blank line, which readers skip, so such tables need a second column.
+    """
+    df.write.options(header=header, **_EXACT, **_INSTANT).csv(path)
+
+
+def import_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -> DataFrame:
+    """Read CSV files by position as the columns of ``schema``, without changing a text.
+
+    Fields are read as text, line breaks inside quotes included, and then cast; one that does not read as
+    its type becomes NULL. Further fields of a line are ignored. Only an empty field without quotes is NULL. Files are read whole, one to a task, as a
+    line break may lie inside a field.
+    """
+    columns = T.StructType.fromDDL(schema)
+    texts = T.StructType([T.StructField(c.name, T.StringType()) for c in columns])
+    # Spark turns the text that stands for an empty field into NULL, so it must not occur in the data.
+    read = spark.read.options(header=header, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=True, **_EXACT)
+    return read.schema(texts).csv(path).select(*(F.col(c.name).try_cast(c.dataType).alias(c.name) for c in columns))
+
+
 # --- raw text inputs --------------------------------------------------------------------
 
 RATING_CSV_COLUMNS = ["user_id", "business_id", "stars"]
