@@ -119,8 +119,9 @@ def itemset_size_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def co_rated_business_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sets of businesses rated together by at least 1% of the rating accounts."""
     pairs = itemsets.basket_pairs(clean_train(spark, sf_dir), "user_id", "business_id")
-    s = itemsets.support_count(CO_RATED_SUPPORT_FRACTION, itemsets.count_baskets(pairs))
-    return itemsets.apriori(pairs, s)
+    baskets = cut_lineage(itemsets.baskets(pairs))
+    n = baskets.count()
+    return itemsets.fpgrowth_itemsets(baskets, itemsets.support_count(CO_RATED_SUPPORT_FRACTION, n), n)
 
 
 def business_category_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
