@@ -36,6 +36,20 @@ def snapshot_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def state_when_rated(ratings: DataFrame, feed: DataFrame) -> DataFrame:
+    """``ratings`` with the business's ``snapshot_at, city, categories, is_open`` at ``posted_at``.
+
+    They come from the latest snapshot that is not later than the rating, and are all NULL if there is none.
+    Each snapshot is valid until the next, so a rating meets one at most. A business with very many ratings has few
+    snapshots; adaptive execution splits its ratings over several tasks and copies the snapshots.
+    """
+    states = snapshot_history(feed).select(
+        F.col("business_id").alias("_id"), F.col("updated_at").alias("snapshot_at"), "valid_to", "city", "categories", "is_open")
+    in_force = (F.col("posted_at") >= F.col("snapshot_at")) & (F.col("valid_to").isNull() | (F.col("posted_at") < F.col("valid_to")))
+    return ratings.join(states, (F.col("business_id") == F.col("_id")) & in_force, "left").select(
+        *ratings.columns, "snapshot_at", "city", "categories", "is_open")
+
+
 def current_snapshot(feed: DataFrame) -> DataFrame:
     """One row per business: its latest snapshot and how many distinct snapshots it has."""
     payload = [c for c in SNAPSHOT_COLUMNS if c not in ("business_id", "updated_at")]

@@ -14,7 +14,7 @@ writes a large share of the lines spreads over as many groups as it has pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions import is_blank, is_decimal, parse_decimal
@@ -129,6 +129,38 @@ def heaviest_accounts(ratings: DataFrame, count: int) -> list[str]:
     return [r.user_id for r in sizes.orderBy(F.desc("n"), "user_id").limit(count).collect()]
 
 
+def busiest_spans(clean: DataFrame, seconds: int = 86_400) -> DataFrame:
+    """``user_id, n_ratings, peak_ratings, peak_start``: the most ratings each account wrote within ``seconds``.
+
+    A span starts at a rating and leaves out the instant at which it ends; ``peak_start`` is the first of the
+    busiest. Ratings without a time are left out.
+
+    The time line is cut into parts of one span, and a part also gets the ratings of the next one, so no task
+    holds more than two spans of an account. Running counts at a span's start and end give its ratings, in one
+    pass over the sorted part.
+    """
+    width = seconds * 1_000_000
+    instants = clean.where(F.col("posted_at").isNotNull()).groupBy("user_id", F.unix_micros("posted_at").alias("at")).agg(
+        F.count(F.lit(1)).alias("n"))
+    at, n = F.col("at"), F.col("n")
+    part = ((at - F.pmod(at, F.lit(width))) / width).cast("bigint")
+    no_start, none = F.lit(None).cast("bigint"), F.lit(0).cast("bigint")
+
+    def point(part: Column, place: Column, counted: Column, start: Column, is_end: bool) -> Column:
+        return F.struct(part.alias("part"), place.alias("place"), counted.alias("n"), start.alias("start"), F.lit(is_end).alias("is_end"))
+
+    points = instants.select("user_id", F.inline(F.array(
+        point(part, at, n, at, False), point(part - 1, at, n, no_start, False), point(part, at + width, none, at, True))))
+    # At one instant, spans end before its ratings are counted.
+    order = Window.partitionBy("user_id", "part").orderBy("place", F.desc("is_end")).rowsBetween(Window.unboundedPreceding, 0)
+    upto = points.withColumn("upto", F.sum("n").over(order)).where(F.col("start").isNotNull())
+    within = F.sum(F.when(F.col("is_end"), F.col("upto")).otherwise(F.col("n") - F.col("upto")))
+    spans = upto.groupBy("user_id", "part", "start").agg(within.alias("within"), F.sum("n").alias("n"))
+    best = F.max(F.struct("within", (-F.col("start")).alias("before")))
+    return spans.groupBy("user_id").agg(F.sum("n").alias("n_ratings"), best.alias("best")).select(
+        "user_id", "n_ratings", F.col("best.within").alias("peak_ratings"), F.timestamp_micros(-F.col("best.before")).alias("peak_start"))
+
+
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """One map per user from business to current rating."""
     entries = F.collect_list(F.struct(F.col("business_id"), F.col("stars")))

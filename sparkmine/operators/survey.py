@@ -81,6 +81,37 @@ def currency_summary(survey: DataFrame, shares: Mapping[str, str]) -> DataFrame:
         "currency", "n_usable", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_salaries"), *shares)
 
 
+def salary_outliers(survey: DataFrame, spread: float = 1.5) -> DataFrame:
+    """Respondents whose annual salary is far outside the usual range of their currency.
+
+    Salaries are compared by ratio, as they spread over orders of magnitude: with f = (p75 / p25) to the power
+    ``spread``, those below p25 / f or above p75 x f are outliers. Only salaries above 0 are judged. A NULL
+    currency is a currency of its own.
+    """
+    paid = annual_salaries(survey, ["currency"]).where("annual_salary > 0")
+    quartiles = group_quantiles(paid, "currency", "annual_salary", {"p25": "0.25", "p75": "0.75"})
+    factor = F.pow(F.col("p75") / F.col("p25"), F.lit(spread))
+    limits = quartiles.select(F.col("currency").alias("_currency"), (F.col("p25") / factor).alias("low_limit"),
+                              (F.col("p75") * factor).alias("high_limit"))
+    return (
+        paid.join(limits, F.col("currency").eqNullSafe(F.col("_currency")))
+        .where((F.col("annual_salary") < F.col("low_limit")) | (F.col("annual_salary") > F.col("high_limit")))
+        .select("respondent_id", "country", "currency", "annual_salary", "low_limit", "high_limit"))
+
+
+def experience_pay(survey: DataFrame, shares: Mapping[str, str]) -> DataFrame:
+    """``years_coding, n`` and quantiles of pay relative to the median of the same currency.
+
+    Salaries without a currency, or in one whose median is not above 0, are left out. ``shares`` maps the
+    quantiles' column names to their shares.
+    """
+    paid = annual_salaries(survey, ["currency", "years_coding"]).where(F.col("currency").isNotNull())
+    medians = group_quantiles(paid, "currency", "annual_salary", {"median": "0.5"}).where("median > 0")
+    relative = paid.join(medians.select("currency", "median"), "currency").select(
+        "years_coding", (F.col("annual_salary") / F.col("median")).alias("relative_pay"))
+    return group_quantiles(relative, "years_coding", "relative_pay", shares)
+
+
 def rejected_rows(survey: DataFrame) -> DataFrame:
     """Rows the salary statistics leave out, each with the first reason that applies."""
     salary, period = F.col("salary"), F.col("salary_type")
@@ -156,8 +187,21 @@ FROM agg
 
 def salary_stats_sql(survey: DataFrame, view: str = "survey_answers") -> DataFrame:
     """The per-country statistics through a global temporary view and Spark SQL."""
-    survey.createOrReplaceGlobalTempView(view)
-    return survey.sparkSession.sql(SALARY_STATS_SQL.format(view=f"global_temp.{view}"))
+    return survey.sparkSession.sql(SALARY_STATS_SQL.format(view=publish(survey, view)))
+
+
+# The usable answers as SQL over a published survey.
+USABLE_SALARIES_SQL = """
+SELECT respondent_id, country, replace(salary, ',', '') AS salary, salary_type
+FROM {view}
+WHERE salary IS NOT NULL AND salary NOT IN ('NA', '0')
+"""
+
+
+def publish(survey: DataFrame, name: str) -> str:
+    """Make the survey known to all sessions of the application; returns its name in SQL."""
+    survey.createOrReplaceGlobalTempView(name)
+    return f"{survey.sparkSession.conf.get('spark.sql.globalTempDatabase')}.{name}"
 
 
 def stats_report_order(stats: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import businesses as biz
-from sparkmine.operators import itemsets, sketches
+from sparkmine.operators import itemsets, sketches, words
 from sparkmine.operators.rules import association_rules
 from sparkmine.plans.common import job_dir, write_and_reload
 from sparkmine.plans.ratings import clean_train
@@ -137,3 +137,12 @@ def approx_frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sketches.widespread_items(
         word_pairs(spark, sf_dir), APPROX_REPORT_FRACTION, APPROX_ERROR_FRACTION
     )
+
+
+def text_basket_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The distinct words of each document, written as ``basket_id,item`` lines and read back from them."""
+    path = f"{job_dir(spark, 'text_basket_pairs')}/pairs"
+    documents = tables.read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    files.export_csv(words.text_words(documents, "doc_id", "text"), path, header=False)
+    # Words hold no quotes or line breaks, so large files can be split between tasks.
+    return spark.read.schema("basket_id bigint, item string").csv(path)

@@ -131,3 +131,10 @@ BUSINESS_CATEGORY_ITEMSETS_SQL = _select_freq(_levels(
            FROM businesses) WHERE rk = 1) WHERE category IS NOT NULL""",
     "SELECT (count(DISTINCT basket_id) + 99) // 100 AS s FROM pairs",
 ))
+
+TEXT_BASKET_PAIRS_SQL = r"""
+SELECT DISTINCT doc_id AS basket_id, item FROM (
+  SELECT doc_id, unnest(regexp_extract_all(replace(replace(lower(text), chr(39), ''), chr(8217), ''), '[\p{L}\p{M}\p{Nd}]+')) AS item
+  FROM documents
+) WHERE item NOT IN ('a', 'and', 'for', 'i', 'in', 'is', 'it', 'my', 'of', 'that', 'the', 'they', 'this', 'to', 'was', 'we', 'with', 'you')
+"""

@@ -158,3 +158,14 @@ def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     valid = tables.train_ratings(spark, sf_dir).where(ratings.is_valid())
     return sketches.approx_distinct(valid, "business_id", "user_id", name="est_raters")
+
+
+def bulk_rating_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The most ratings that each account ever wrote within 24 hours, to find accounts that rate in bulk."""
+    return ratings.busiest_spans(clean_train(spark, sf_dir))
+
+
+def ratings_business_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each training rating with the business snapshot in force when it was written."""
+    rated = clean_train(spark, sf_dir).drop("ingested_at")
+    return biz.state_when_rated(rated, tables.businesses(spark, sf_dir))

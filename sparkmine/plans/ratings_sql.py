@@ -95,3 +95,23 @@ SELECT business_id, updated_at,
        lead(updated_at) OVER (PARTITION BY business_id ORDER BY updated_at) IS NULL AS is_current
 FROM snaps
 """
+
+BULK_RATING_ACCOUNTS_SQL = f"""
+WITH r AS (SELECT user_id, posted_at FROM ({CLEAN_TRAIN_SQL}) WHERE posted_at IS NOT NULL),
+spans AS (
+  SELECT user_id, posted_at, count(*) OVER (
+    PARTITION BY user_id ORDER BY posted_at
+    RANGE BETWEEN CURRENT ROW AND INTERVAL '86399.999999 seconds' FOLLOWING) AS n
+  FROM r
+)
+SELECT user_id, CAST(count(*) AS BIGINT) AS n_ratings, CAST(max(n) AS BIGINT) AS peak_ratings,
+       arg_min(posted_at, (-n, posted_at)) AS peak_start
+FROM spans GROUP BY user_id
+"""
+
+RATINGS_BUSINESS_STATE_SQL = f"""
+WITH s AS (SELECT DISTINCT business_id, updated_at, city, categories, is_open FROM businesses)
+SELECT r.review_id, r.user_id, r.business_id, r.stars, r.posted_at,
+       s.updated_at AS snapshot_at, s.city, s.categories, s.is_open
+FROM ({CLEAN_TRAIN_SQL}) r ASOF LEFT JOIN s ON r.business_id = s.business_id AND r.posted_at >= s.updated_at
+"""

@@ -112,3 +112,21 @@ def survey_currency_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Usable answers and annual salary quartiles per currency; no amount is converted."""
     answers = tables.survey_responses(spark, sf_dir, _WITH_CURRENCY)
     return survey.currency_summary(answers, QUARTILES)
+
+
+def survey_salary_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Annual salaries far outside the usual range of their currency, written to a table of their own."""
+    answers = tables.survey_responses(spark, sf_dir, _WITH_CURRENCY)
+    return write_and_reload(survey.salary_outliers(answers), f"{job_dir(spark, 'survey_salary_outliers')}/outliers")
+
+
+def survey_experience_pay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quartiles of pay by years of coding, relative to the median of the same currency."""
+    answers = tables.survey_responses(spark, sf_dir, [*_WITH_CURRENCY, "years_coding"])
+    return survey.experience_pay(answers, QUARTILES)
+
+
+def survey_sql_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The usable salaries without commas, asked in SQL from the survey published under a name."""
+    view = survey.publish(_survey(spark, sf_dir), "survey_responses")
+    return spark.sql(survey.USABLE_SALARIES_SQL.format(view=view))

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "survey_responses", "businesses", "reviewers", "train_ratings", "test_ratings",
-    "basket_items",
+    "basket_items", "documents",
 ]
 
 

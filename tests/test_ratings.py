@@ -14,7 +14,7 @@ SQL_JOBS = [
     "train_ratings_clean", "test_ratings_clean", "ratings_quarantine",
     "ratings_latest_per_pair", "ratings_orphan_report", "user_rating_stats",
     "business_rating_stats", "ratings_incremental_merge", "business_current_snapshot",
-    "business_snapshot_history",
+    "business_snapshot_history", "bulk_rating_accounts", "ratings_business_state",
 ]
 
 
@@ -154,3 +154,36 @@ def test_approx_distinct_raters_bounds(spark, data_root, folder):
         if n <= 100:
             assert est[b] == n
         assert abs(est[b] - n) <= 0.05 * n
+
+
+def test_busiest_spans_equal_counting_from_each_rating(spark):
+    import datetime as dt
+    import random
+
+    rng, start, day = random.Random(3), dt.datetime(1969, 12, 28), 86_400
+    lines = [("bot", rng.randrange(9 * day)) for _ in range(400)] + [("pair", 5), ("pair", 5 + day), ("late", 7), ("late", 6 + day)]
+    lines += [(f"u{rng.randrange(9)}", rng.randrange(40) * day // 4) for _ in range(150)]
+    rows = [(user, start + dt.timedelta(seconds=at)) for user, at in lines]
+    df = spark.createDataFrame([*rows, ("bot", None), ("never", None)], "user_id string, posted_at timestamp").repartition(5)
+    want = {}
+    for user in {user for user, _ in rows}:
+        own = sorted(at for u, at in rows if u == user)
+        peak, first = max((sum(at <= x < at + dt.timedelta(days=1) for x in own), start - at) for at in own)
+        want[user] = (len(own), peak, start - first)
+    micros = F.unix_micros("peak_start")
+    found = {r[0]: (r[1], r[2], dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r[3])) for r in
+             ratings.busiest_spans(df).select("user_id", "n_ratings", "peak_ratings", micros).collect()}
+    assert found == want
+
+
+def test_state_when_rated_takes_nothing_from_later_snapshots(spark):
+    feed = spark.createDataFrame(
+        [("b", "n", city, "s", tags, is_open, _ts(at)) for city, tags, is_open, at in (
+            ("old", ["x"], True, "2020-01-01"), ("old", ["x"], True, "2020-01-01"), (None, [], None, "2020-02-01"))],
+        "business_id string, name string, city string, state string, categories array<string>, is_open boolean, updated_at timestamp")
+    rated = spark.createDataFrame(
+        [("before", "b", _ts("2019-12-31")), ("at", "b", _ts("2020-01-01")), ("after", "b", _ts("2020-03-01")),
+         ("undated", "b", None), ("unknown", "B", _ts("2020-03-01"))], "review_id string, business_id string, posted_at timestamp")
+    found = {r.review_id: (r.city, r.categories, r.is_open) for r in biz.state_when_rated(rated, feed).collect()}
+    none = (None, None, None)
+    assert found == {"before": none, "at": ("old", ["x"], True), "after": (None, [], None), "undated": none, "unknown": none}

@@ -190,3 +190,26 @@ def test_quoted_empty_fields_stay_texts(spark, tmp_out):
         f.write('user_id,business_id,stars\n"",b,\n" u",,""\n')
     rows = files.read_ratings_csv(spark, path).collect()
     assert [tuple(r) for r in rows] == [("", "b", None), (" u", None, "")]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", ["survey_salary_outliers", "survey_experience_pay", "survey_sql_view"])
+def test_pay_comparisons_match_reference_sql(spark, data_root, folder, name):
+    d = f"{data_root}/{folder}"
+    assert_same(getattr(jobs, name)(spark, d), duck(d), getattr(survey_sql, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("factor", [1, 8])
+def test_pay_comparisons_do_not_depend_on_the_unit(spark, factor):
+    pay = [(k, "X", str(v * factor), "Yearly", "AAA", f"{k % 2}") for k, v in enumerate([100, 110, 120, 130, 100000, 1])]
+    pay += [(9, "Y", "5", "Weekly", None, "1"), (10, "Y", "-4", "Yearly", "BBB", "1")]
+    df = spark.createDataFrame(pay, "respondent_id long, country string, salary string, salary_type string, currency string, years_coding string")
+    assert sorted(r.respondent_id for r in survey.salary_outliers(df).collect()) == [4, 5]
+    found = {r.years_coding: (r.n, r.p50) for r in survey.experience_pay(df, {"p50": "0.5"}).collect()}
+    assert found == {"0": (3, 120 / 110), "1": (3, 1.0)}
+
+
+def test_a_survey_can_be_published_again(spark, small_survey):
+    for _ in range(2):
+        name = survey.publish(small_survey, "answers_again")
+        assert spark.newSession().sql(f"SELECT * FROM {name}").count() == 11
