@@ -63,20 +63,11 @@ def current_snapshot(feed: DataFrame) -> DataFrame:
     )
 
 
-def current_from_history(history: DataFrame) -> DataFrame:
-    counts = history.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_snapshots"))
-    return (
-        history.where("is_current")
-        .join(counts, "business_id")
-        .select(*CURRENT_COLUMNS)
-    )
-
-
-def new_snapshots(history: DataFrame | None, feed: DataFrame) -> DataFrame:
-    """Rows of ``feed`` whose snapshot the stored history does not hold."""
-    if history is None:
+def new_snapshots(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
+    """Rows of ``feed`` whose (business_id, updated_at) ``stored`` does not hold."""
+    if stored is None:
         return feed
-    known = history.select(F.col("business_id").alias("_id"), F.col("updated_at").alias("_at"))
+    known = stored.select(F.col("business_id").alias("_id"), F.col("updated_at").alias("_at"))
     same = F.col("business_id").eqNullSafe(F.col("_id")) & F.col("updated_at").eqNullSafe(F.col("_at"))
     return feed.join(known, same, "left_anti")
 
@@ -92,14 +83,20 @@ def merge_history(history: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return untouched.select(*HISTORY_COLUMNS).unionByName(rebuilt)
 
 
-def upsert_current(current: DataFrame | None, history_after_merge: DataFrame,
-                   incoming: DataFrame) -> DataFrame:
-    """Upsert the current table for the businesses named in ``incoming``."""
-    keys = incoming.select("business_id").distinct()
-    fresh = current_from_history(history_after_merge.join(keys, "business_id", "left_semi"))
+def upsert_current(current: DataFrame | None, seen: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert the current table for the businesses named in ``incoming``.
+
+    ``seen`` holds the (business_id, updated_at) of every snapshot so far, those of ``incoming`` included.
+    Upserting the same rows again changes nothing.
+    """
     if current is None:
-        return fresh
-    return current.join(keys, "business_id", "left_anti").select(*CURRENT_COLUMNS).unionByName(fresh)
+        return current_snapshot(incoming)
+    keys = incoming.select("business_id").distinct()
+    known = current.join(keys, "business_id", "left_semi").select(*SNAPSHOT_COLUMNS)
+    latest = current_snapshot(known.unionByName(incoming.select(*SNAPSHOT_COLUMNS))).drop("n_snapshots")
+    counts = seen.join(keys, "business_id", "left_semi").groupBy("business_id").agg(F.count(F.lit(1)).alias("n_snapshots"))
+    untouched = current.join(keys, "business_id", "left_anti").select(*CURRENT_COLUMNS)
+    return untouched.unionByName(latest.join(counts, "business_id").select(*CURRENT_COLUMNS))
 
 
 def current_categories(current: DataFrame) -> DataFrame:

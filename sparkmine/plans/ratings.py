@@ -121,28 +121,26 @@ def update_history(table: VersionedTable, feed: DataFrame) -> DataFrame:
     return table.read()
 
 
-def update_current(current: VersionedTable, history: VersionedTable, feed: DataFrame) -> DataFrame:
-    """Upsert the businesses with snapshots that the stored history lacks into the current table.
+def update_current(current: VersionedTable, seen: VersionedTable, feed: DataFrame) -> DataFrame:
+    """Upsert the businesses with snapshots that the stored list ``seen`` lacks into the current table.
 
-    The history is stored last: after a stop in between, a rerun finds the same new
-    snapshots and upserts the same rows again.
+    The list holds only each snapshot's business and time. It is stored last: after a stop in between, a rerun
+    finds the same new snapshots and upserts the same rows again.
     """
-    stored = history.read()
+    stored = seen.read()
     new = biz.new_snapshots(stored, feed)
-    if stored is None:
-        current.commit(biz.current_snapshot(feed), ["merge 1"])
-        update_history(history, feed)
-    elif not new.isEmpty():
-        merged = biz.merge_history(stored, new)
-        current.commit(biz.upsert_current(current.read(), merged, new), [f"merge {current.latest_version() + 1}"])
-        update_history(history, feed)
+    if stored is None or not new.isEmpty():
+        listed = new.select("business_id", "updated_at").distinct()
+        listed = listed if stored is None else stored.unionByName(listed)
+        current.commit(biz.upsert_current(current.read(), listed, new), [f"merge {current.latest_version() + 1}"])
+        seen.commit(listed, [f"merge {seen.latest_version() + 1}"])
     return current.read()
 
 
 def business_current_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per business, upserted into the stored current table."""
     out = stored_dir(spark, "business_current_snapshot", sf_dir)
-    return update_current(VersionedTable(spark, f"{out}/current"), VersionedTable(spark, f"{out}/history"),
+    return update_current(VersionedTable(spark, f"{out}/current"), VersionedTable(spark, f"{out}/seen"),
                           tables.businesses(spark, sf_dir))
 
 
@@ -153,7 +151,7 @@ def business_snapshot_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct raters per business from one pass of mergeable HLL sketches."""
+    """Estimated distinct raters per business from one pass of mergeable sketches."""
     from sparkmine.operators import sketches
 
     valid = tables.train_ratings(spark, sf_dir).where(ratings.is_valid())

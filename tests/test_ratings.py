@@ -111,10 +111,11 @@ def test_later_lines_of_a_merged_day_are_applied(spark, tmp_out):
 def test_snapshots_are_merged_into_stored_tables(spark, data_root, tmp_out):
     feed = jobs.tables.businesses(spark, f"{data_root}/odd")
     first = feed.where(F.hash("business_id", "updated_at") % 2 == 0)
-    current, history = (VersionedTable(spark, f"{tmp_out}/{name}") for name in ("now", "all"))
+    current, seen, history = (VersionedTable(spark, f"{tmp_out}/{name}") for name in ("now", "seen", "all"))
     for part in (first, feed, feed):
-        rows = jobs.update_current(current, history, part)
-    assert current.latest_version() == history.latest_version() == 2
+        rows = jobs.update_current(current, seen, part)
+        jobs.update_history(history, part)
+    assert current.latest_version() == seen.latest_version() == history.latest_version() == 2
     assert sorted(map(str, rows.collect())) == sorted(map(str, biz.current_snapshot(feed).collect()))
     assert sorted(map(str, history.read().collect())) == sorted(map(str, biz.snapshot_history(feed).collect()))
 
@@ -138,8 +139,9 @@ def test_history_merge_matches_full_build(spark, data_root):
     merged = biz.merge_history(biz.merge_history(None, first), second)
     full = biz.snapshot_history(feed)
     assert sorted(merged.collect()) == sorted(full.collect())
-    current = biz.upsert_current(biz.upsert_current(None, biz.merge_history(None, first), first),
-                                 merged, second)
+    current = biz.upsert_current(None, first, first)
+    for _ in range(2):  # the second time as after a stop before the list of snapshots was stored
+        current = biz.upsert_current(current, full, second)
     assert sorted(current.collect()) == sorted(biz.current_snapshot(feed).collect())
 
 
