@@ -1,12 +1,11 @@
 """One-pass summaries: distinct raters per business and widespread words.
 
-``approx_distinct`` keeps a DataSketches HLL sketch per group.  Sketches are
+``approx_distinct`` keeps a DataSketches theta sketch per group.  Sketches are
 built map-side and merged across partitions, so a group holding a third of
-all rows costs one fixed-size sketch (2^lg_k registers), not a gathered set.
-Below a few thousand distinct values the sketch stores hashed coupons and its
-estimate equals the exact count (barring a 26-bit hash collision); above, its
-relative standard error is 1.04 / sqrt(2^lg_k), 0.8% for the default lg_k 14,
-so a 5% bound holds with a wide margin.
+all rows costs one sketch of at most 2^lg_k hashes, not a gathered set.  Up to
+2^lg_k distinct values the sketch holds the 63-bit hash of each and the count is
+exact; above, its relative standard error is 1 / sqrt(2^lg_k), 0.8% for the
+default lg_k 14, so a 5% bound holds with a wide margin.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ def approx_distinct(df: DataFrame, key: str, value: str, lg_k: int = DEFAULT_LG_
                     name: str = "estimate") -> DataFrame:
     """``key, name``: estimated number of distinct non-NULL ``value`` per ``key``."""
     return df.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).cast("bigint").alias(name)
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.col(value), lg_k)).cast("bigint").alias(name)
     )
 
 
