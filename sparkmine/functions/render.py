@@ -25,10 +25,20 @@ def csv_field(text: Column | str) -> Column:
 def double_text(value: Column | str) -> Column:
     """A double as the shortest text that reads back to it (``2.01E7``, ``22666.67``).
 
-    Spark's cast prints the JVM form: at least one fractional digit and
-    scientific notation from 10^7 up or below 10^-3.  NULL renders empty.
+    There is at least one fractional digit, and scientific notation from 10^7 up or below 10^-3, as in Spark's
+    cast.  Before Java 19 the cast prints too many digits for some large numbers; the last ones are then rounded
+    off as long as the result reads back.  NULL renders empty.
     """
-    return F.coalesce(_col(value).cast("string"), F.lit(""))
+    c = _col(value)
+    text = c.cast("string")
+    mantissa, power = F.substring_index(text, "E", 1), F.regexp_extract(text, "E.*", 0)
+    shortest = F.lit(None).cast("string")
+    n_digits = F.length(F.regexp_extract(mantissa, r"^-?\d\.(\d+)$", 1))
+    for kept in (14, 15, 16):
+        rounded = F.round(mantissa.try_cast("decimal(20,18)"), kept).cast("string")
+        shorter = F.concat(F.regexp_replace(rounded, r"(\.\d+?)0+$", "$1"), power)
+        shortest = F.coalesce(shortest, F.when((n_digits > kept) & (shorter.try_cast("double") == c), shorter))
+    return F.coalesce(shortest, text, F.lit(""))
 
 
 def plain_text(value: Column | str) -> Column:
