@@ -35,9 +35,11 @@ def double_text(value: Column | str) -> Column:
     shortest = F.lit(None).cast("string")
     n_digits = F.length(F.regexp_extract(mantissa, r"^-?\d\.(\d+)$", 1))
     for kept in (14, 15, 16):
-        rounded = F.round(mantissa.try_cast("decimal(20,18)"), kept).cast("string")
-        shorter = F.concat(F.regexp_replace(rounded, r"(\.\d+?)0+$", "$1"), power)
-        shortest = F.coalesce(shortest, F.when((n_digits > kept) & (shorter.try_cast("double") == c), shorter))
+        up = F.round(mantissa.try_cast("decimal(20,18)"), kept).cast("string")
+        cut = F.regexp_extract(mantissa, rf"^-?\d\.\d{{{kept}}}", 0)
+        for fewer in (up, cut):
+            shorter = F.concat(F.regexp_replace(fewer, r"(\.\d+?)0+$", "$1"), power)
+            shortest = F.coalesce(shortest, F.when((n_digits > kept) & (shorter.try_cast("double") == c), shorter))
     return F.coalesce(shortest, text, F.lit(""))
 
 
