@@ -16,12 +16,12 @@ def test_job_matches_reference_sql(spark, data_root, folder):
 
 def test_words_of_odd_texts(spark):
     texts = {1: "Didn\u2019t the DOG, the dog bark?", 2: None, 3: "", 4: "The -- it!", 5: "\u00c9t\u00e9 e\u0301 x_y 42nd \U0001d7d8", 6: "NULL null"}
-    df = spark.createDataFrame([*texts.items(), (1, "dog")], "id long, text string")
+    df = spark.createDataFrame([*texts.items(), (1, "dog cat"), (None, "dog"), (None, "dog")], "id long, text string")
     found = {}
     for row in text_words(df, "id", "text").collect():
         found.setdefault(row.basket_id, []).append(row.item)
     assert {k: sorted(v) for k, v in found.items()} == {
-        1: ["bark", "didnt", "dog"], 5: sorted(["\u00e9t\u00e9", "e\u0301", "x", "y", "42nd", "\U0001d7d8"]), 6: ["null"]}
+        None: ["dog"], 1: ["bark", "cat", "didnt", "dog"], 5: sorted(["\u00e9t\u00e9", "e\u0301", "x", "y", "42nd", "\U0001d7d8"]), 6: ["null"]}
 
 
 def test_other_stop_words(spark):
