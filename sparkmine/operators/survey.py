@@ -27,6 +27,7 @@ from sparkmine.functions import (
     saturating_int,
 )
 from sparkmine.operators.quantiles import group_quantiles
+from sparkmine.workspace import cut_lineage
 
 # Salary texts that mean "no answer", compared exactly on the raw value.
 SALARY_SENTINELS = ["NA", "0"]
@@ -107,7 +108,8 @@ def experience_pay(survey: DataFrame, shares: Mapping[str, str]) -> DataFrame:
     """
     paid = annual_salaries(survey, ["currency", "years_coding"]).where(F.col("currency").isNotNull())
     medians = group_quantiles(paid, "currency", "annual_salary", {"median": "0.5"}).where("median > 0")
-    relative = paid.join(medians.select("currency", "median"), "currency").select(
+    # Once written, their size is known, and the salaries of a common currency need not be shuffled to join them.
+    relative = paid.join(cut_lineage(medians.select("currency", "median")), "currency").select(
         "years_coding", (F.col("annual_salary") / F.col("median")).alias("relative_pay"))
     return group_quantiles(relative, "years_coding", "relative_pay", shares)
 
