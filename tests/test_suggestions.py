@@ -53,6 +53,19 @@ def test_the_heaviest_account_pairs_nothing(spark, capsys):
     assert sorted(map(tuple, found.collect())) == [("b1", 1, "b2", 3, 1.0), ("b2", 1, "b1", 3, 1.0)]
 
 
+def test_pairs_of_businesses_are_never_shuffled(spark, capsys):
+    """Only ratings and each block's best are shuffled: 30 accounts that rated the same 200 businesses make 1.2 M pairs."""
+    raters = spark.range(6000).selectExpr("concat('u', id % 30) AS user_id", "concat('b', id div 30) AS business_id")
+    found = suggestions.similar_businesses(raters, step_rows=1000)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "user_code#" in plan and "HashAggregate" not in plan
+    rows = found.collect()
+    assert len(rows) == 2000 and {(r.shared_raters, r.similarity) for r in rows} == {(30, 1.0)}
+    first = sorted(f"b{k}" for k in range(200))[:11]
+    assert [r.similar_id for r in sorted(rows, key=lambda r: r["rank"]) if r.business_id == first[3]] == first[:3] + first[4:]
+
+
 def test_best_of_each_city_are_cut_before_the_shuffle(spark, sf001, capsys):
     jobs.city_top_businesses(spark, sf001).explain()
     assert capsys.readouterr().out.count("WindowGroupLimit") == 2
