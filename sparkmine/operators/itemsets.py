@@ -5,24 +5,16 @@ distinct non-NULL items, compared as exact strings; the support of an itemset
 is the number of baskets containing all of its members, and an itemset is
 frequent at support ``s`` (an absolute, inclusive basket count).
 
-Counting plan.  Itemsets are found level by level without ever pairing
-candidates with baskets.  Level k keeps the *occurrences* of frequent
-(k-1)-itemsets, one row per (basket, itemset), and extends each by the
-basket's frequent items that sort after its last member (an equi-join on the
-basket).  Grouping the extensions by itemset gives exact supports: a frequent
-k-set always has a frequent (k-1)-prefix, so no frequent set is missed.  The
-count is a grouped aggregate with map-side combine; the occurrences of each
-level are checkpointed so every level starts from a short plan and a lost
-executor never replays earlier levels.
-
-A basket with very many frequent items (the bulk-rating account's basket of
-businesses) would make its extensions one task's work; such baskets are split
-by a salted join (``operators.skew``).
+Counting plan.  Itemsets are found level by level.  Two frequent (k-1)-itemsets that
+share all but their last member make a candidate of size k: every frequent k-set
+arises so, because all its subsets are frequent.  Candidates are counted in baskets that
+are packed into bits once (``operators.basket_bits``), so the occurrences of itemsets
+in baskets are never written or shuffled, and a very large basket is no task's burden.
 
 The same code runs SON's first pass with the chunk as an extra grouping key
 and a per-chunk threshold, so every chunk is mined in parallel across the
-cluster instead of inside one task, and its second pass restricted to the
-union of local candidates.
+cluster instead of inside one task.  The second pass counts the union of the local
+candidates, of all sizes at once.
 """
 
 from __future__ import annotations
@@ -35,10 +27,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions import itemset_text
-from sparkmine.operators.skew import SMALLEST_PIECE, salted_join, split_keys
+from sparkmine.operators.basket_bits import SLICE_BASKETS, pack, supports
 from sparkmine.workspace import cut_lineage
 
 ITEMSET_SCHEMA = "items array<string>, size int, support bigint"
+# Tasks that pair the frequent single items with each other.
+PAIRING_PIECES = 32
 
 
 def support_count(fraction: float, n_baskets: int) -> int:
@@ -139,30 +133,17 @@ def _threshold_ok(count: Column, keys: Sequence[str], support: int,
     )
 
 
-def _pruned_candidates(level: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """``keys..., items`` of size ``k`` (k >= 3) whose every (k-1)-subset is in ``level``.
-
-    Candidates come from an equi-join of ``level`` on its first k-2 members; a
-    candidate survives when all k subsets that drop one member are frequent.
-    Both tables are bounded by the number of frequent (k-1)-itemsets.
-    """
-    keys = list(keys)
-    prev = level.select(*keys, F.slice("items", 1, k - 2).alias("prefix"),
-                        F.element_at("items", -1).alias("last"), "items")
-    a = prev.select(*keys, "prefix", F.col("last").alias("a_last"), F.col("items").alias("a_items"))
-    b = prev.select(*keys, "prefix", F.col("last").alias("b_last"))
-    joined = a.join(b, keys + ["prefix"]).where(F.col("a_last") < F.col("b_last")).select(
-        *keys, F.concat("a_items", F.array("b_last")).alias("items"))
-    subsets = joined.select(
-        *keys, "items",
-        F.explode(F.transform(F.sequence(F.lit(1), F.lit(k)),
-                              lambda i: F.array_except(F.col("items"),
-                                                       F.array(F.element_at("items", i)))))
-        .alias("sub"))
-    found = subsets.join(level.select(*keys, F.col("items").alias("sub")), keys + ["sub"],
-                         "left_semi")
-    return found.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") == k).select(*keys, "items")
+def _extended(level: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """``keys..., items`` of size ``k``: unions of two itemsets of ``level`` sharing all but their last member."""
+    # Single items all share the empty prefix, so their pairs are spread over several tasks.
+    pieces = PAIRING_PIECES if k == 2 else 1
+    last = F.element_at("items", -1)
+    prev = level.select(*keys, F.slice("items", 1, k - 2).alias("prefix"), "items", last.alias("last"))
+    a = prev.withColumn("piece", F.pmod(F.xxhash64("last"), F.lit(pieces)).cast("int"))
+    b = prev.select(*keys, "prefix", F.col("last").alias("next"),
+                    F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("piece"))
+    return a.join(b, [*keys, "prefix", "piece"]).where(F.col("next") > F.col("last")).select(
+        *keys, F.concat("items", F.array("next")).alias("items"))
 
 
 def _mine_levels(
@@ -171,63 +152,32 @@ def _mine_levels(
     keys: Sequence[str] = (),
     chunk_sizes: DataFrame | None = None,
     n_baskets: int | None = None,
-    allowed: DataFrame | None = None,
     max_size: int | None = None,
-    smallest_piece: int = SMALLEST_PIECE,
+    smallest_piece: int = SLICE_BASKETS,
 ) -> DataFrame:
     """Level-wise mining over ``pairs`` (``basket_id, item`` plus ``keys``).
 
-    With ``allowed`` (``items, size``) only those itemsets are extended and
-    counted and no threshold is applied (exact recount of candidates).
     Returns ``keys..., items, size, support``.
     """
     keys = list(keys)
-    by = keys + ["basket_id"]
-
-    def _with_sizes(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(chunk_sizes), keys) if keys else df
 
     def _keep(counted: DataFrame) -> DataFrame:
-        if allowed is not None:
-            return counted.join(allowed.select("items"), "items", "left_semi")
         ok = _threshold_ok(F.col("support"), keys, support, n_baskets)
-        return _with_sizes(counted).where(ok).drop("_m")
+        sized = counted.join(F.broadcast(chunk_sizes), keys) if keys else counted
+        return cut_lineage(sized.where(ok).drop("_m"))
 
-    # Level 1.
-    singles = pairs.select(*keys, "basket_id", F.array("item").alias("items"))
-    counted = singles.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))
-    level = cut_lineage(_keep(counted))
+    level = _keep(pairs.groupBy(*keys, F.array("item").alias("items")).agg(F.count(F.lit(1)).alias("support")))
     results = [level.withColumn("size", F.lit(1))]
-    item_ok = level.select(*keys, F.col("items")[0].alias("item"))
-    items_in = cut_lineage(pairs.join(item_ok, keys + ["item"], "left_semi"))
-    hot = split_keys(items_in, items_in, by, smallest_piece)
-    occ = items_in.select(*by, F.array("item").alias("items"), F.col("item").alias("last"))
+    if max_size != 1:
+        found = level.select(*keys, F.col("items")[0].alias("item"))
+        packed = pack(pairs.join(found, [*keys, "item"], "left_semi"), keys, smallest_piece)
     k = 1
     while max_size is None or k < max_size:
         k += 1
-        ext = (
-            salted_join(occ, items_in.select(*by, F.col("item").alias("next")), by, hot)
-            .where(F.col("next") > F.col("last"))
-            .select(*by, F.concat("items", F.array("next")).alias("items"),
-                    F.col("next").alias("last"))
-        )
-        if allowed is not None:
-            ext = ext.join(allowed.where(F.col("size") == k).select("items"), "items",
-                           "left_semi")
-        elif k >= 3:
-            # Candidates derive from the written level table, so they stay lazy:
-            # a small side of the semi-join computed inside the extension job.
-            ext = ext.join(_pruned_candidates(level, keys, k), keys + ["items"], "left_semi")
-        # Extensions are written once; counting and the next level both read them.
-        ext = cut_lineage(ext)
-        counted = ext.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))
-        level = cut_lineage(_keep(counted))
+        level = _keep(supports(packed, _extended(level, keys, k)))
         if level.isEmpty():
             break
         results.append(level.withColumn("size", F.lit(k)))
-        occ = ext.join(level.select(*keys, "items"), keys + ["items"], "left_semi")
-        # The written extensions hold all occurrences that the next level extends.
-        hot = split_keys(ext, items_in, by, smallest_piece)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -236,8 +186,11 @@ def _mine_levels(
 
 
 def apriori(pairs: DataFrame, support: int, max_size: int | None = None,
-            smallest_piece: int = SMALLEST_PIECE) -> DataFrame:
-    """Every itemset in at least ``support`` baskets: ``items, size, support``."""
+            smallest_piece: int = SLICE_BASKETS) -> DataFrame:
+    """Every itemset in at least ``support`` baskets: ``items, size, support``.
+
+    A task counts in about ``smallest_piece`` baskets.
+    """
     return _mine_levels(pairs, support, max_size=max_size, smallest_piece=smallest_piece)
 
 
@@ -271,10 +224,11 @@ def son_local_candidates(pairs: DataFrame, support: int, chunks: int) -> DataFra
 def son_candidate_support(pairs: DataFrame, support: int, chunks: int) -> DataFrame:
     """SON pass 2: exact support over all baskets of every locally frequent itemset."""
     local = son_local_candidates(pairs, support, chunks)
-    candidates = cut_lineage(local.select("items", "size").distinct())
-    if candidates.isEmpty():
-        return pairs.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
-    return _mine_levels(pairs, support, allowed=candidates)
+    candidates = cut_lineage(local.select("items").distinct())
+    # Every item of a candidate is a candidate itself.
+    items = candidates.where(F.size("items") == 1).select(F.col("items")[0].alias("item"))
+    counted = supports(pack(pairs.join(items, "item", "left_semi")), candidates)
+    return counted.select("items", F.size("items").cast("int").alias("size"), "support")
 
 
 def son_frequent_itemsets(pairs: DataFrame, support: int, chunks: int = 4) -> DataFrame:

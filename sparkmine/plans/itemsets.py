@@ -54,19 +54,19 @@ def frequent_pair_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def apriori_level_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    pairs = word_pairs(spark, sf_dir)
+    pairs = cut_lineage(word_pairs(spark, sf_dir))
     k = CANDIDATE_LEVEL
     frequent = itemsets.apriori(pairs, _word_support(pairs), max_size=k - 1)
     return itemsets.level_candidates(frequent.where(F.col("size") == k - 1), k)
 
 
 def son_local_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    pairs = word_pairs(spark, sf_dir)
+    pairs = cut_lineage(word_pairs(spark, sf_dir))
     return itemsets.son_local_candidates(pairs, _word_support(pairs), SON_CHUNKS)
 
 
 def son_candidate_support(spark: SparkSession, sf_dir: str) -> DataFrame:
-    pairs = word_pairs(spark, sf_dir)
+    pairs = cut_lineage(word_pairs(spark, sf_dir))
     return itemsets.son_candidate_support(pairs, _word_support(pairs), SON_CHUNKS)
 
 
