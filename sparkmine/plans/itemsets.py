@@ -72,10 +72,9 @@ def son_candidate_support(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _mined_words(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, int]:
     """The frequent word sets and the number of baskets."""
-    baskets = cut_lineage(itemsets.baskets(word_pairs(spark, sf_dir)))
-    n = baskets.count()
-    support = itemsets.support_count(WORD_SUPPORT_FRACTION, n)
-    return itemsets.fpgrowth_itemsets(baskets, support, n), n
+    pairs = cut_lineage(word_pairs(spark, sf_dir))
+    n = itemsets.count_baskets(pairs)
+    return itemsets.apriori(pairs, itemsets.support_count(WORD_SUPPORT_FRACTION, n)), n
 
 
 def _frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def write_itemset_report(lines: DataFrame, path: str) -> None:
 
 
 def son_frequent_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every word set in at least 5% of the baskets, by FP-growth; also writes the text report."""
+    """Every word set in at least 5% of the baskets, found level by level; also writes the text report."""
     out = job_dir(spark, "son_frequent_itemsets")
     found = write_and_reload(_frequent_words(spark, sf_dir), f"{out}/itemsets")
     write_itemset_report(itemsets.report_lines(found), f"{out}/report")
